@@ -40,3 +40,29 @@ def rank_column(partition: Sequence[str], order: Sequence) -> F.Column:
     """1-based ``row_number`` within ``partition`` in ``order`` (which must end in a unique key)."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return F.row_number().over(w).cast("int")
+
+
+def merge_results(frames: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Put side by side the columns of results that share the keys ``by``.
+
+    Each input holds distinct non-key columns and at most one row per key (one row in all
+    when ``by`` is empty). The inputs are stacked with nulls in the columns they lack and
+    collapsed per key, which is an outer join of small results without a join.
+    """
+    by = list(by)
+    fields = {}
+    for frame in frames:
+        for f in frame.schema.fields:
+            if f.name not in by:
+                fields.setdefault(f.name, f.dataType)
+    key_types = {f.name: f.dataType for f in frames[0].schema.fields if f.name in by}
+    aligned = []
+    for frame in frames:
+        aligned.append(frame.select(*[F.col(k).cast(t) for k, t in key_types.items()],
+                                    *[(F.col(c) if c in frame.columns else F.lit(None)).cast(t).alias(c)
+                                      for c, t in fields.items()]))
+    stacked = aligned[0]
+    for frame in aligned[1:]:
+        stacked = stacked.unionByName(frame)
+    aggs = [F.first(c, ignorenulls=True).alias(c) for c in fields]
+    return stacked.groupBy(*by).agg(*aggs) if by else stacked.agg(*aggs)

@@ -21,7 +21,10 @@ from pyspark.sql import types as T
 from tripstats.functions.distributions import normal_upper_tail
 from tripstats.operators.keys import drop_scope, join_on, with_scope
 from tripstats.operators.ordering import cumulative_counts
-from tripstats.operators.quantiles import group_medians, value_frequencies
+from tripstats.operators.quantiles import quantile_finish, quantile_pick, value_frequencies
+from tripstats.session import ship_by_value
+
+ship_by_value(__name__)
 
 EXACT_MAX_SMALLER = 8
 
@@ -79,35 +82,46 @@ def mann_whitney_pairs(df: DataFrame, by: Sequence[str], group: str, value: str,
     """All pairs g1 < g2 per ``by`` key: n1, n2, median1, median2, statistic (U of g1),
     tie_term, method, p_value_raw, p_value_corrected (Bonferroni over the key's pairs)
     and significant_after_correction (p_value_raw <= alpha / m).
+
+    p_value_raw is exact when the smaller sample has at most 8 values and no value is
+    tied, otherwise the normal approximation with tie and continuity corrections.
     """
     df, keys = with_scope(df, by)
     rows = df.where(F.col(group).isNotNull())
-    pairs = group_pairs(rows, keys, group, value, min_size)
     freq = value_frequencies(rows, keys + [group], value)
-    as_first = join_on(freq.withColumnRenamed(group, "g1"), pairs.select(*keys, "g1", "g2"), keys + ["g1"]) \
-        .select(*keys, "g1", "g2", value, F.col("count").alias("a"), F.lit(0).cast("long").alias("b"))
-    as_second = join_on(freq.withColumnRenamed(group, "g2"), pairs.select(*keys, "g1", "g2"), keys + ["g2"]) \
-        .select(*keys, "g1", "g2", value, F.lit(0).cast("long").alias("a"), F.col("count").alias("b"))
+    sizes = freq.groupBy(*keys, group).agg(F.sum("count").alias("__n")).where(F.col("__n") >= min_size)
+    members = join_on(freq, sizes.select(*keys, group), keys + [group])
+    partners = sizes.select(*[F.col(k).alias(f"__p_{k}") for k in keys], F.col(group).alias("__partner"))
+    cond = [members[k].eqNullSafe(partners[f"__p_{k}"]) for k in keys] + [members[group] != partners["__partner"]]
+    first = members[group] < partners["__partner"]
+    spread = members.join(partners, cond).select(
+        *keys, F.least(group, "__partner").alias("g1"), F.greatest(group, "__partner").alias("g2"), value,
+        F.when(first, F.col("count")).otherwise(0).cast("long").alias("a"),
+        F.when(first, 0).otherwise(F.col("count")).cast("long").alias("b"))
     pair_keys = keys + ["g1", "g2"]
-    merged = as_first.unionByName(as_second).groupBy(*pair_keys, value).agg(
-        F.sum("a").alias("a"), F.sum("b").alias("b"))
-    cum = cumulative_counts(merged, pair_keys, value, "b")
+    merged = spread.groupBy(*pair_keys, value).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    cum = cumulative_counts(merged, pair_keys, value, ["a", "b"])
     t = (F.col("a") + F.col("b")).cast("double")
-    stats = cum.groupBy(*pair_keys).agg(
-        F.sum(F.col("a") * (F.col("below") + F.col("b") / 2.0)).alias("statistic"),
-        F.sum(t * t * t - t).alias("tie_term"))
-    out = join_on(pairs, stats, pair_keys)
+    out = cum.groupBy(*pair_keys).agg(
+        F.first("total_a").cast("long").alias("n1"), F.first("total_b").cast("long").alias("n2"),
+        F.sum(F.col("a") * (F.col("below_b") + F.col("b") / 2.0)).alias("statistic"),
+        F.sum(t * t * t - t).alias("tie_term"),
+        *quantile_pick(value, "a", "below_a", "total_a", 0.5, "median1"),
+        *quantile_pick(value, "b", "below_b", "total_b", 0.5, "median2"))
+    out = quantile_finish(quantile_finish(out, "n1", 0.5, "median1"), "n2", 0.5, "median2")
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     big_n = n1 + n2
     s = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - F.col("tie_term") / (big_n * (big_n - 1))))
     z = (F.abs(F.col("statistic") - n1 * n2 / 2.0) - 0.5) / s
     normal_p = F.when(s > 0, F.least(F.lit(1.0), 2.0 * normal_upper_tail(z))).otherwise(F.lit(1.0))
     exact = (F.least(F.col("n1"), F.col("n2")) <= EXACT_MAX_SMALLER) & (F.col("tie_term") == 0)
-    out = (out.withColumn("method", F.when(exact, "exact").otherwise("normal"))
-           .withColumn("p_value_raw", F.when(exact, _exact_p_udf("n1", "n2", "statistic", exact)).otherwise(normal_p)))
-    medians = group_medians(rows, keys + [group], value, "median").drop("n")
-    out = join_on(out, medians.withColumnRenamed(group, "g1").withColumnRenamed("median", "median1"), keys + ["g1"], "left")
-    out = join_on(out, medians.withColumnRenamed(group, "g2").withColumnRenamed("median", "median2"), keys + ["g2"], "left")
+    out = out.withColumn("__exact", exact)
+    # The exact distribution runs in Python, so only the pairs that need it go there.
+    exact_rows = out.where(F.col("__exact")).withColumn("method", F.lit("exact")).withColumn(
+        "p_value_raw", _exact_p_udf("n1", "n2", "statistic", "__exact"))
+    normal_rows = out.where(~F.col("__exact")).withColumn("method", F.lit("normal")).withColumn(
+        "p_value_raw", normal_p)
+    out = exact_rows.unionByName(normal_rows)
     m = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     out = (out.withColumn("__m", m)
            .withColumn("p_value_corrected", F.least(F.lit(1.0), F.col("__m") * F.col("p_value_raw")))

@@ -27,27 +27,35 @@ def _bucket(value: Column, lo: Column, hi: Column, nb: Column) -> Column:
     return F.when(width > 0, F.least(raw, nb - 1)).otherwise(F.lit(0)).cast("long")
 
 
-def cumulative_counts(freq: DataFrame, keys: Sequence[str], value: str, count: str = "count",
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``below`` (total count of smaller values) and ``total`` per key.
+def cumulative_counts(freq: DataFrame, keys: Sequence[str], value: str, count="count",
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, below="below",
+                      total="total") -> DataFrame:
+    """Add, per count column, the total count of smaller values within the key, and the
+    key's total count.
 
-    ``freq`` holds one row per (keys, value) with a positive ``count``: a frequency table,
-    so heavily repeated values cost one row.
+    ``freq`` holds one row per (keys, value): a frequency table, so heavily repeated
+    values cost one row. ``count`` may be one column name or a list; with a list,
+    ``below`` and ``total`` are prefixes (``below_a``, ``total_a`` for column ``a``).
     """
     keys = list(keys)
+    counts = [count] if isinstance(count, str) else list(count)
+    out_below = {c: below if isinstance(count, str) else f"{below}_{c}" for c in counts}
+    out_total = {c: total if isinstance(count, str) else f"{total}_{c}" for c in counts}
     stats = freq.groupBy(*keys).agg(
-        F.min(value).alias("__lo"), F.max(value).alias("__hi"),
-        F.count(F.lit(1)).alias("__rows"), F.sum(count).alias("total"))
+        F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__rows"),
+        *[F.sum(c).alias(out_total[c]) for c in counts])
     stats = stats.withColumn("__nb", F.greatest(F.lit(1), F.ceil(F.col("__rows") / rows_per_bucket)).cast("long"))
     tagged = join_on(freq, stats, keys).withColumn(
         "__bucket", _bucket(F.col(value), F.col("__lo"), F.col("__hi"), F.col("__nb")))
-    per_bucket = tagged.groupBy(*keys, "__bucket").agg(F.sum(count).alias("__bcount"))
+    per_bucket = tagged.groupBy(*keys, "__bucket").agg(*[F.sum(c).alias(f"__b_{c}") for c in counts])
     w_bucket = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("__offset", F.coalesce(F.sum("__bcount").over(w_bucket), F.lit(0)))
-    joined = join_on(tagged, offsets.drop("__bcount"), keys + ["__bucket"])
+    offsets = per_bucket.select(*keys, "__bucket", *[
+        F.coalesce(F.sum(f"__b_{c}").over(w_bucket), F.lit(0)).alias(f"__o_{c}") for c in counts])
+    joined = join_on(tagged, offsets, keys + ["__bucket"])
     w_in = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn("below", F.col("__offset") + F.sum(count).over(w_in) - F.col(count))
-    return out.drop("__lo", "__hi", "__rows", "__nb", "__bucket", "__offset")
+    for c in counts:
+        joined = joined.withColumn(out_below[c], F.col(f"__o_{c}") + F.sum(c).over(w_in) - F.col(c))
+    return joined.drop("__lo", "__hi", "__rows", "__nb", "__bucket", *[f"__o_{c}" for c in counts])
 
 
 def ordered_positions(df: DataFrame, by: Sequence[str], coarse: str, fine: str,

@@ -32,6 +32,23 @@ def positioned_frequencies(df: DataFrame, keys: Sequence[str], value: str) -> Da
     return cumulative_counts(value_frequencies(df, keys, value), keys, value, "count")
 
 
+def quantile_pick(value: str, count: str, below: str, total: str, q: float, name: str) -> list:
+    """Aggregates picking the values at floor and ceil of position q (total - 1);
+    combine them with :func:`quantile_finish`."""
+    p = (F.col(total) - 1) * float(q)
+    lo, hi = F.floor(p), F.ceil(p)
+    covers = lambda k: (F.col(below) <= k) & (k < F.col(below) + F.col(count)) & (F.col(count) > 0)
+    return [F.max(F.when(covers(lo), F.col(value))).alias(f"__lo_{name}"),
+            F.max(F.when(covers(hi), F.col(value))).alias(f"__hi_{name}")]
+
+
+def quantile_finish(df: DataFrame, n: str, q: float, name: str) -> DataFrame:
+    p = (F.col(n) - 1) * float(q)
+    frac = p - F.floor(p)
+    return df.withColumn(name, F.col(f"__lo_{name}") + frac * (F.col(f"__hi_{name}") - F.col(f"__lo_{name}"))) \
+        .drop(f"__lo_{name}", f"__hi_{name}")
+
+
 def interpolated_quantiles(df: DataFrame, by: Sequence[str], value: str,
                            quantiles: Mapping[str, float], n_col: str = "n") -> DataFrame:
     """Per group: n and each quantile, interpolated at position q (n - 1) of the sorted values."""
@@ -39,16 +56,10 @@ def interpolated_quantiles(df: DataFrame, by: Sequence[str], value: str,
     pos = positioned_frequencies(df, keys, value)
     aggs = [F.first("total").alias(n_col)]
     for name, q in quantiles.items():
-        p = (F.col("total") - 1) * float(q)
-        lo, hi = F.floor(p), F.ceil(p)
-        aggs.append(F.max(F.when((F.col("below") <= lo) & (lo < F.col("below") + F.col("count")), F.col(value))).alias(f"__lo_{name}"))
-        aggs.append(F.max(F.when((F.col("below") <= hi) & (hi < F.col("below") + F.col("count")), F.col(value))).alias(f"__hi_{name}"))
+        aggs += quantile_pick(value, "count", "below", "total", q, name)
     out = pos.groupBy(*keys).agg(*aggs)
     for name, q in quantiles.items():
-        p = (F.col(n_col) - 1) * float(q)
-        frac = p - F.floor(p)
-        out = out.withColumn(name, F.col(f"__lo_{name}") + frac * (F.col(f"__hi_{name}") - F.col(f"__lo_{name}")))
-        out = out.drop(f"__lo_{name}", f"__hi_{name}")
+        out = quantile_finish(out, n_col, q, name)
     return drop_scope(out, by)
 
 
