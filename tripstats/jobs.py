@@ -9,11 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.plans import (earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
                              routes, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_ingest": ingest.run_trip_ingest,
+    "csv_trip_load": csv_lines.run_csv_trip_load,
+    "workbook_ingest": workbook.run_workbook_ingest,
+    "trip_csv_export": csv_sink.run_trip_csv_export,
     "validation_report": ingest.run_validation_report,
     "prepare_trips": prepare.run_prepare_trips,
     "prepare_model_input": prepare.run_prepare_model_input,

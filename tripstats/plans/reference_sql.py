@@ -12,13 +12,17 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIRS = [SQL_DIR, Path(__file__).resolve().parents[1] / "sources" / "sql"]
 SHARED = ["clean_trips", "segments", "top_routes"]
 ALIASES = {"clean_trips": "t", "segments": "s", "top_routes": "top"}
 DEPENDS = {"segments": ["clean_trips"], "top_routes": ["clean_trips"]}
 
 
 def _read(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return _strip((SQL_DIR / f"{name}.sql").read_text())
+
+
+def _strip(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
@@ -50,8 +54,9 @@ def compose(body: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
     out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.stem in SHARED:
-            continue
-        out[path.stem] = compose(_read(path.stem))
+    for folder in SQL_DIRS:
+        for path in sorted(folder.glob("*.sql")):
+            if path.stem in SHARED:
+                continue
+            out[path.stem] = compose(_strip(path.read_text()))
     return out
