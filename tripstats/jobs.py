@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
+from tripstats.streaming import trip_stream
 from tripstats.plans import (earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
                              routes, tipping, workflows, zones)
 
@@ -18,6 +19,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "csv_trip_load": csv_lines.run_csv_trip_load,
     "workbook_ingest": workbook.run_workbook_ingest,
     "trip_csv_export": csv_sink.run_trip_csv_export,
+    "trip_stream_ingest": trip_stream.run_trip_stream_ingest,
+    "streaming_zone_tipping": trip_stream.run_streaming_zone_tipping,
+    "daily_zone_earnings_stream": trip_stream.run_daily_zone_earnings_stream,
     "validation_report": ingest.run_validation_report,
     "prepare_trips": prepare.run_prepare_trips,
     "prepare_model_input": prepare.run_prepare_model_input,

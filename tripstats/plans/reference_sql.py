@@ -12,7 +12,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SQL_DIRS = [SQL_DIR, Path(__file__).resolve().parents[1] / "sources" / "sql"]
+SQL_DIRS = [SQL_DIR] + [Path(__file__).resolve().parents[1] / sub / "sql" for sub in ("sources", "streaming")]
 SHARED = ["clean_trips", "segments", "top_routes"]
 ALIASES = {"clean_trips": "t", "segments": "s", "top_routes": "top"}
 DEPENDS = {"segments": ["clean_trips"], "top_routes": ["clean_trips"]}
