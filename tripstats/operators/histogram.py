@@ -83,7 +83,8 @@ def auto_bin_histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFram
     fd = 2.0 * (F.col("__q3") - F.col("__q1")) * F.pow(n, -1.0 / 3.0)
     width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
     bins = F.when(width > 0, F.greatest(F.lit(1), F.ceil(r / width))).otherwise(F.lit(1))
-    return drop_scope(_histogram_with_stats(rows, stats.drop("__q1", "__q3"), keys, value, bins, True), by)
+    stats = stats.withColumn("__bins", bins.cast("int")).drop("__q1", "__q3")
+    return drop_scope(_histogram_with_stats(rows, stats, keys, value, F.col("__bins"), True), by).drop("__bins")
 
 
 def box_summary(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
