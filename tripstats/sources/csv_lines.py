@@ -24,9 +24,14 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
 
 
+def dequote(text: Column) -> Column:
+    """A field wholly in double quotes loses them (no escaped quotes occur)."""
+    return F.regexp_replace(text, r'^"(.*)"$', "$1")
+
+
 def split_fields(text: Column) -> Column:
-    """Comma-separated fields; a field wholly in double quotes loses them."""
-    return F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    """Comma-separated fields, quotes kept (see :func:`dequote`)."""
+    return F.split(text, ",", -1)
 
 
 def _parse(text: Column, kind: str) -> Column:
@@ -39,30 +44,41 @@ def _parse(text: Column, kind: str) -> Column:
     return empty_as_null(text)
 
 
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """All non-skipped data lines with parsed fields and a ``reasons`` array (empty = loaded)."""
-    cleaned = lines.select("file_name", "line_no", clean_line(F.col("line")).alias("__text"))
+def file_headers(cleaned: DataFrame) -> DataFrame:
+    """Per file: the header's line number and text, and each export field's 1-based
+    position in it (0 when absent). One small row per file."""
     headers = cleaned.groupBy("file_name").agg(
         F.min("line_no").alias("__header_no"), F.min_by("__text", "line_no").alias("__header"))
-    joined = cleaned.join(headers, "file_name")
+    names = F.transform(split_fields(F.col("__header")), dequote)
+    return headers.select("file_name", "__header_no", "__header", *[
+        F.array_position(names, export_name).cast("int").alias(f"__pos_{name}")
+        for name, export_name, _ in TRIP_FIELDS])
+
+
+def parse_csv_lines(lines: DataFrame) -> DataFrame:
+    """All non-skipped data lines with parsed fields and a ``reasons`` array (empty = loaded).
+
+    Header positions are resolved once per file, so each line costs one split and ten
+    field parses, all in generated code.
+    """
+    cleaned = lines.select("file_name", "line_no", clean_line(F.col("line")).alias("__text"))
+    joined = cleaned.join(file_headers(cleaned), "file_name")
     data = joined.where((F.col("line_no") != F.col("__header_no")) & (F.trim("__text") != "")
                         & (F.col("__text") != F.col("__header")))
-    fields = split_fields(F.col("__text"))
-    header_fields = split_fields(F.col("__header"))
-    data = data.withColumn("__fields", fields).withColumn("__names", header_fields)
-    parsed, reasons = [], [F.when(F.size("__fields") != 10, F.lit("field_count"))]
-    for name, export_name, kind in TRIP_FIELDS:
-        pos = F.array_position(F.col("__names"), export_name)
-        raw = F.when((pos > 0) & (F.size("__fields") == 10), F.element_at(F.col("__fields"), pos.cast("int")))
+    data = data.withColumn("__fields", split_fields(F.col("__text")))
+    ten = F.size("__fields") == 10
+    parsed, reasons = [], [F.when(~ten, F.lit("field_count"))]
+    for name, _, kind in TRIP_FIELDS:
+        pos = F.col(f"__pos_{name}")
+        raw = F.when((pos > 0) & ten, dequote(F.element_at(F.col("__fields"), pos)))
         value = _parse(raw, kind)
         parsed.append(value.alias(name))
         if kind != "text":
-            reasons.append(F.when((F.size("__fields") == 10) & value.isNull(), F.lit(f"bad_{name}")))
+            reasons.append(F.when(ten & value.isNull(), F.lit(f"bad_{name}")))
         else:
-            reasons.append(F.when((F.size("__fields") == 10) & (pos == 0), F.lit(f"missing_{name}")))
-    out = data.select("file_name", "line_no", "__text", *parsed,
-                      F.array_compact(F.array(*reasons)).alias("reasons"))
-    return out
+            reasons.append(F.when(ten & (pos == 0), F.lit(f"missing_{name}")))
+    return data.select("file_name", "line_no", "__text", *parsed,
+                       F.array_compact(F.array(*reasons)).alias("reasons"))
 
 
 def load_csv_lines(lines: DataFrame) -> DataFrame:
