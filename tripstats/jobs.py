@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
-from tripstats.plans import (earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
+from tripstats.plans import (distributions, earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
                              routes, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -23,6 +23,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_zone_tipping": trip_stream.run_streaming_zone_tipping,
     "daily_zone_earnings_stream": trip_stream.run_daily_zone_earnings_stream,
     "validation_report": ingest.run_validation_report,
+    "trip_quarantine": ingest.run_trip_quarantine,
+    "csv_line_quarantine": csv_lines.run_csv_line_quarantine,
+    "workbook_quarantine": workbook.run_workbook_quarantine,
     "prepare_trips": prepare.run_prepare_trips,
     "prepare_model_input": prepare.run_prepare_model_input,
     "round_to_int": prepare.run_round_to_int,
@@ -84,6 +87,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "distinct_routes": routes.run_distinct_routes,
     "zone_route_labels": routes.run_zone_route_labels,
     "passenger_effect": passengers.run_passenger_effect,
+    "group_histogram": distributions.run_group_histogram,
+    "auto_histogram": distributions.run_auto_histogram,
+    "box_summary": distributions.run_box_summary,
+    "scatter_density": distributions.run_scatter_density,
     "time_split": fare_model.run_time_split,
     "time_split_train_fraction": fare_model.run_time_split_train_fraction,
     "string_index": fare_model.run_string_index,

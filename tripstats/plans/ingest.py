@@ -105,6 +105,11 @@ def run_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_TRIPS).parquet(clean_path)
 
 
+def run_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest exports that fail a validity rule, with the raw values and the reasons."""
+    return quarantine_from_raw(read_cab_trips(spark, data_dir))
+
+
 def validation_report(raw: DataFrame) -> DataFrame:
     """Per rule: rows failing it, with the checked and valid row counts on every row."""
     rules = validity_rules()

@@ -95,3 +95,8 @@ def quarantined_csv_lines(lines: DataFrame) -> DataFrame:
 
 def run_csv_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_csv_lines(read_table(spark, data_dir, "trip_csv_lines", schemas.CSV_LINES))
+
+
+def run_csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines of the exported CSV files that do not parse, with the reasons."""
+    return quarantined_csv_lines(read_table(spark, data_dir, "trip_csv_lines", schemas.CSV_LINES))

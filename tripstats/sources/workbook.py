@@ -68,3 +68,8 @@ def run_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "workbook_trips_csv")
     write_csv_folder(trips, path)
     return read_csv_folder(spark, path, WORKBOOK_TRIPS)
+
+
+def run_workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty trip-sheet rows that do not parse, with the reasons."""
+    return quarantined_sheet_rows(read_table(spark, data_dir, "sheet_rows", schemas.SHEET_ROWS))
