@@ -76,3 +76,12 @@ def levene(df: DataFrame, by: Sequence[str], group: str, value: str,
     out = out.select(*keys, "groups", "n", F.col("f_statistic").alias("statistic"), "p_value",
                      (F.col("p_value") > alpha).alias("variances_equal"), "status")
     return drop_scope(out, by)
+
+
+def weighted_moments(freq: DataFrame, keys: Sequence[str], value: str, count: str = "count") -> DataFrame:
+    """(keys, n, mean, var) of a frequency table (value, count) in one pass."""
+    c, x = F.col(count).cast("double"), F.col(value)
+    agg = freq.groupBy(*keys).agg(F.sum(c).alias("__n"), F.sum(c * x).alias("__s1"), F.sum(c * x * x).alias("__s2"))
+    n = F.col("__n")
+    return agg.select(*keys, n.cast("long").alias("n"), (F.col("__s1") / n).alias("mean"),
+                      F.when(n > 1, F.greatest(F.lit(0.0), (F.col("__s2") - F.col("__s1") ** 2 / n) / (n - 1))).alias("var"))

@@ -46,6 +46,20 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, alpha: float = 0.
     computed) or 'ok'; results are null for the first two.
     """
     df, keys = with_scope(df, by)
+    out = _shapiro(df, keys, value, alpha)
+    return drop_scope(out.select(*keys, "n", "w", "p_value", "is_normal", "status"), by)
+
+
+def summary_with_normality(df: DataFrame, by: Sequence[str], value: str, alpha: float = 0.05) -> DataFrame:
+    """Per ``by`` key, from one pass over the sorted positions: n, mean, var (sample),
+    median (interpolated) and the Shapiro-Wilk columns."""
+    df, keys = with_scope(df, by)
+    out = _shapiro(df, keys, value, alpha)
+    return drop_scope(out.select(*keys, "n", F.col("__mean").alias("mean"), F.col("__var").alias("var"), "median",
+                                 "w", "p_value", "is_normal", "status"), by)
+
+
+def _shapiro(df: DataFrame, keys: list, value: str, alpha: float) -> DataFrame:
     pos = positioned_frequencies(df, keys, value)
     chunked = pos.withColumn("__chunk", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("count") - 1) / POSITION_CHUNK).cast("long"))))
@@ -66,7 +80,10 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, alpha: float = 0.
         at(1, x).alias("__x1"), at(2, x).alias("__x2"),
         at(F.col("total") - 1, x).alias("__xn1"), at(F.col("total"), x).alias("__xn"),
         at(F.col("total") - 1, F.col("__m")).alias("__mn1"), at(F.col("total"), F.col("__m")).alias("__mn"),
-        F.var_samp(x).alias("__var"))
+        F.var_samp(x).alias("__var"), F.avg(x).alias("__mean"),
+        F.max(F.when(i - 1 == F.floor((F.col("total") - 1) / 2.0), x)).alias("__med_lo"),
+        F.max(F.when(i - 1 == F.ceil((F.col("total") - 1) / 2.0), x)).alias("__med_hi"))
+    agg = agg.withColumn("median", (F.col("__med_lo") + F.col("__med_hi")) / 2.0)
     nn = F.col("n").cast("double")
     u = 1.0 / F.sqrt(nn)
     root_s = F.sqrt(F.col("__s"))
@@ -98,5 +115,4 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, alpha: float = 0.
          .when(F.col("n") <= 11,
                F.when(F.log(one_minus) >= gamma, F.lit(0.0)).otherwise(normal_upper_tail(small_z)))
          .otherwise(normal_upper_tail(large_z)))
-    out = out.withColumn("p_value", p).withColumn("is_normal", F.col("p_value") > alpha)
-    return drop_scope(out.select(*keys, "n", "w", "p_value", "is_normal", "status"), by)
+    return out.withColumn("p_value", p).withColumn("is_normal", F.col("p_value") > alpha)

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.operators.anova import anova_from_moments, group_moments, levene, one_way_anova
+from tripstats.operators.anova import anova_from_moments, group_moments, levene, one_way_anova, weighted_moments
 from tripstats.operators.keys import join_on, rank_column
 from tripstats.operators.mann_whitney import group_pairs, mann_whitney_pairs
 from tripstats.operators.quantiles import group_medians, value_frequencies
-from tripstats.operators.shapiro import shapiro_wilk
+from tripstats.operators.shapiro import shapiro_wilk, summary_with_normality
 from tripstats.plans.ingest import clean_trips
 from tripstats.plans.prepare import with_segments
 
@@ -98,24 +98,48 @@ def significance_tables(trips: DataFrame):
     return seg, pairs, sig, significant_groups(sig)
 
 
+def zone_tests(rows: DataFrame, by) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per (by, zone): trips, mean and Shapiro-Wilk; per ``by``: Levene and ANOVA; and the
+    Mann-Whitney pair table.
+
+    One positioned frequency table per (by, zone) gives the moments, the median and the
+    normality test in one aggregation; Levene's deviations are taken on the frequency
+    table against those medians; both F tests are then assembled in one aggregation.
+    """
+    by = list(by)
+    per_zone = summary_with_normality(rows, by + [ZONE], AMOUNT, ALPHA)
+    freq = value_frequencies(rows, by + [ZONE], AMOUNT)
+    deviations = join_on(freq, per_zone.select(*by, ZONE, "median"), by + [ZONE]).withColumn(
+        "__dev", F.abs(F.col(AMOUNT) - F.col("median")))
+    lev_moments = weighted_moments(deviations, by + [ZONE], "__dev").withColumn("__test", F.lit("levene"))
+    aov_moments = per_zone.select(*by, ZONE, "n", "mean", "var").withColumn("__test", F.lit("anova"))
+    tests = anova_from_moments(lev_moments.unionByName(aov_moments), by + ["__test"], 2, ALPHA)
+    pick = lambda c, t: F.max(F.when(F.col("__test") == t, F.col(c)))
+    per_key = tests.groupBy(*by).agg(
+        pick("f_statistic", "levene").alias("levene_stat"), pick("p_value", "levene").alias("levene_p"),
+        pick("f_statistic", "anova").alias("anova_f"), pick("p_value", "anova").alias("anova_p"),
+        pick("significant", "anova").alias("anova_significant"))
+    pairs = mann_whitney_pairs(rows, by, ZONE, AMOUNT, alpha=ALPHA)
+    return per_zone, per_key, pairs
+
+
+def _profitability(rows: DataFrame, by) -> DataFrame:
+    per_zone, per_key, pairs = zone_tests(rows, by)
+    groups = significant_groups(significant_pairs(pairs))
+    out = per_zone.select(*by, ZONE, F.col("n").cast("long").alias("trips"), F.col("mean").alias("mean_amount"),
+                          F.col("w").alias("sw_w"), F.col("p_value").alias("sw_p"), "is_normal")
+    out = join_on(out, per_key, by, "left")
+    out = join_on(out, groups, by + [ZONE], "left").withColumn(
+        "significant_pairs", F.coalesce(F.col("pairs"), F.lit(0)).cast("long")).drop("pairs")
+    return out
+
+
 def segment_profitability(trips: DataFrame) -> DataFrame:
     """Per segment and zone: trips, mean, Shapiro-Wilk; per segment: Levene, ANOVA; the
     zone's count of significant pairs; ranks by mean and by significant pairs."""
-    seg, pairs, sig, groups = significance_tables(trips)
-    means = zone_means(seg, ["segment"])
-    sw = shapiro_wilk(seg, ["segment", ZONE], AMOUNT, ALPHA).select(
-        "segment", ZONE, F.col("w").alias("sw_w"), F.col("p_value").alias("sw_p"), "is_normal")
-    lev = levene(seg, ["segment"], ZONE, AMOUNT, alpha=ALPHA).select(
-        "segment", F.col("statistic").alias("levene_stat"), F.col("p_value").alias("levene_p"))
-    aov = one_way_anova(seg, ["segment"], ZONE, AMOUNT, alpha=ALPHA).select(
-        "segment", F.col("f_statistic").alias("anova_f"), F.col("p_value").alias("anova_p"),
-        F.col("significant").alias("anova_significant"))
-    out = join_on(means, sw, ["segment", ZONE], "left")
-    out = join_on(out, lev, ["segment"], "left")
-    out = join_on(out, aov, ["segment"], "left")
-    out = join_on(out, groups, ["segment", ZONE], "left").withColumn(
-        "significant_pairs", F.coalesce(F.col("pairs"), F.lit(0)).cast("long")).drop("pairs")
-    ranked = out.withColumn("__has", F.col("significant_pairs") > 0)
+    out = _profitability(segmented(trips), ["segment"])
+    ranked = out.withColumn("mean_rank", rank_column(["segment"], [F.desc("mean_amount"), F.asc(ZONE)]))
+    ranked = ranked.withColumn("__has", F.col("significant_pairs") > 0)
     sig_rank = rank_column(["segment", "__has"], [F.desc("significant_pairs"), F.asc(ZONE)])
     ranked = ranked.withColumn("significance_rank", F.when(F.col("__has"), sig_rank)).drop("__has")
     return ranked.select("segment", ZONE, "trips", "mean_amount", "sw_w", "sw_p", "is_normal",
@@ -124,25 +148,10 @@ def segment_profitability(trips: DataFrame) -> DataFrame:
 
 
 def zone_profitability(trips: DataFrame) -> DataFrame:
-    """The 'Overall' rows of :func:`segment_profitability` computed on all trips only."""
-    rows = trips.select(ZONE, AMOUNT).withColumn("segment", F.lit("Overall"))
-    means = zone_means(rows, ["segment"])
-    sw = shapiro_wilk(rows, ["segment", ZONE], AMOUNT, ALPHA).select(
-        "segment", ZONE, F.col("w").alias("sw_w"), F.col("p_value").alias("sw_p"), "is_normal")
-    lev = levene(rows, ["segment"], ZONE, AMOUNT, alpha=ALPHA).select(
-        "segment", F.col("statistic").alias("levene_stat"), F.col("p_value").alias("levene_p"))
-    aov = one_way_anova(rows, ["segment"], ZONE, AMOUNT, alpha=ALPHA).select(
-        "segment", F.col("f_statistic").alias("anova_f"), F.col("p_value").alias("anova_p"),
-        F.col("significant").alias("anova_significant"))
-    pairs = mann_whitney_pairs(rows, ["segment"], ZONE, AMOUNT, alpha=ALPHA)
-    groups = significant_groups(significant_pairs(pairs))
-    out = join_on(means, sw, ["segment", ZONE], "left")
-    out = join_on(out, lev, ["segment"], "left")
-    out = join_on(out, aov, ["segment"], "left")
-    out = join_on(out, groups, ["segment", ZONE], "left")
+    """The same per-zone table over all trips (the 'Overall' segment only)."""
+    out = _profitability(trips.select(ZONE, AMOUNT).withColumn("segment", F.lit("Overall")), ["segment"])
     return out.select(ZONE, "trips", "mean_amount", "sw_w", "sw_p", "is_normal", "levene_stat", "levene_p",
-                      "anova_f", "anova_p", "anova_significant",
-                      F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("significant_pairs"))
+                      "anova_f", "anova_p", "anova_significant", "significant_pairs")
 
 
 def segment_rank_alignment(trips: DataFrame) -> DataFrame:
