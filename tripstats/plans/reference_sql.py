@@ -3,7 +3,8 @@
 Each ``sql/NAME.sql`` file states what query NAME returns, over the input tables
 registered as views under their own names. Bodies may read three shared relations,
 prepended as CTEs: ``t`` (the clean trip table), ``s`` (clean trips tagged with their
-segments) and ``top`` (the ten most frequent routes).
+segments), ``top`` (the ten most frequent routes), and ``nb`` / ``pk`` (clean trips with
+the training rows of the two date splits marked).
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 SQL_DIRS = [SQL_DIR] + [Path(__file__).resolve().parents[1] / sub / "sql" for sub in ("sources", "streaming")]
-SHARED = ["clean_trips", "segments", "top_routes"]
-ALIASES = {"clean_trips": "t", "segments": "s", "top_routes": "top"}
-DEPENDS = {"segments": ["clean_trips"], "top_routes": ["clean_trips"]}
+SHARED = ["clean_trips", "segments", "top_routes", "train_rows_notebook", "train_rows_package"]
+ALIASES = {"clean_trips": "t", "segments": "s", "top_routes": "top", "train_rows_notebook": "nb",
+           "train_rows_package": "pk"}
+DEPENDS = {name: ["clean_trips"] for name in SHARED[1:]}
 
 
 def _read(name: str) -> str:
