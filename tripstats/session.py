@@ -34,14 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created locally only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, created locally only when unset.
+
+    ``spark.checkpoint.dir`` names the cluster's shared folder; the SparkContext's checkpoint
+    directory is set from it if needed, so ``DataFrame.checkpoint`` writes there too.
+    """
+    spark_ctx = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark_ctx.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tripstats-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark_ctx = spark.sparkContext
     if not spark_ctx.getCheckpointDir():
         spark_ctx.setCheckpointDir(root)
     return root.rstrip("/")
