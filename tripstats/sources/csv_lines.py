@@ -77,8 +77,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
             reasons.append(F.when(ten & value.isNull(), F.lit(f"bad_{name}")))
         else:
             reasons.append(F.when(ten & (pos == 0), F.lit(f"missing_{name}")))
-    return data.select("file_name", "line_no", "__text", *parsed,
-                       F.array_compact(F.array(*reasons)).alias("reasons"))
+    row = F.struct(F.col("file_name"), F.col("line_no"), F.col("__text"), *parsed,
+                   F.array_compact(F.array(*reasons)).alias("reasons"))
+    # Emitted through a generator so that filters on ``reasons`` are not inlined into the
+    # field parsers: each line is parsed once, not once per use of its fields.
+    return data.select(F.inline(F.array(row)))
 
 
 def load_csv_lines(lines: DataFrame) -> DataFrame:
