@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_zone_earnings_stream": trip_stream.run_daily_zone_earnings_stream,
     "validation_report": ingest.run_validation_report,
     "trip_quarantine": ingest.run_trip_quarantine,
+    "zone_quarantine_summary": ingest.run_zone_quarantine_summary,
     "csv_line_quarantine": csv_lines.run_csv_line_quarantine,
     "workbook_quarantine": workbook.run_workbook_quarantine,
     "prepare_trips": prepare.run_prepare_trips,

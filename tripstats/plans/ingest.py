@@ -110,6 +110,21 @@ def run_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_from_raw(read_cab_trips(spark, data_dir))
 
 
+def zone_quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Per pickup zone as exported (null included) and failed rule: latest exports failing it,
+    with the zone's checked rows, to see whether bad data concentrates in some zones."""
+    checked = checked_trips(raw)
+    per_zone = checked.groupBy("pickup_colombo_id").agg(F.count(F.lit(1)).cast("long").alias("checked"))
+    failing = checked.select("pickup_colombo_id", F.explode("failed_rules").alias("rule")) \
+        .groupBy("pickup_colombo_id", "rule").agg(F.count(F.lit(1)).cast("long").alias("failing"))
+    return failing.join(per_zone, failing["pickup_colombo_id"].eqNullSafe(per_zone["pickup_colombo_id"])) \
+        .select(failing["pickup_colombo_id"], "rule", "failing", "checked")
+
+
+def run_zone_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_quarantine_summary(read_cab_trips(spark, data_dir))
+
+
 def validation_report(raw: DataFrame) -> DataFrame:
     """Per rule: rows failing it, with the checked and valid row counts on every row."""
     rules = validity_rules()
