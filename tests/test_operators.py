@@ -212,3 +212,21 @@ def test_null_group_is_a_group(spark):
     assert r.groups == 2 and r.status == "ok"
     med = {x.grp: x.median for x in quantiles.group_medians(df, ["grp"], "value").collect()}
     assert med == {None: 2.0, "a": 7.0}
+
+
+def test_driver_against_rest_equals_two_sample_welch(spark):
+    from tripstats.plans.earnings import driver_tip_ttest
+
+    rng = np.random.default_rng(9)
+    rows = [(int(d), float(round(t, 2))) for d, t in zip(rng.integers(1, 6, 300), rng.gamma(2.0, 1.0, 300))]
+    rows += [(9, 1.0)]  # a driver with one trip gets no test
+    trips = spark.createDataFrame(rows, "cab_driver_id long, tip double")
+    got = {r.cab_driver_id: r for r in driver_tip_ttest(trips).collect()}
+    assert got[9].t_statistic is None and got[9].trips == 1
+    for driver in range(1, 6):
+        sided = trips.withColumn("side", F.when(F.col("cab_driver_id") == driver, "a").otherwise("b"))
+        ref = ttest.two_sample_ttest(sided, [], "side", "tip", "a", "b", "welch").first()
+        r = got[driver]
+        assert r.trips == ref.n_a and r.rest_trips == ref.n_b
+        assert close(r.t_statistic, ref.t_statistic, 1e-9) and close(r.df, ref.df, 1e-9)
+        assert close(r.p_value, ref.p_value, 1e-9)

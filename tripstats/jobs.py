@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weekend_earnings": earnings.run_weekend_earnings,
     "ttest_pooled": earnings.run_ttest_pooled,
     "ttest_auto": earnings.run_ttest_auto,
+    "driver_tip_ttest": earnings.run_driver_tip_ttest,
     "group_mean_count": earnings.run_group_mean_count,
     "weekday_means": earnings.run_weekday_means,
     "passenger_stats": earnings.run_passenger_stats,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripstats.functions import recode as R
 from tripstats.functions.distributions import t_p_value
 from tripstats.operators.anova import group_moments
-from tripstats.operators.keys import merge_results, rank_column
+from tripstats.operators.keys import join_on, merge_results, rank_column, with_scope
 from tripstats.operators.ttest import two_sample_ttest
 from tripstats.plans.ingest import clean_trips
 from tripstats.plans.prepare import with_segments
@@ -142,6 +142,45 @@ def duration_fare_fit(trips: DataFrame, x: str = "duration_min") -> DataFrame:
     return agg.select("n", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
+def driver_tip_ttest(trips: DataFrame, value: str = "tip", alpha: float = 0.05) -> DataFrame:
+    """Per driver, Welch's two-sided test of the driver's trips against all other trips.
+
+    The rest of the fleet is never materialised per driver: its count, mean and sum of
+    squared deviations follow from the fleet totals minus the driver's own moments
+    (Chan et al.'s pairwise update run backwards), so the job is one aggregation per
+    driver plus one global row.
+    """
+    rows = trips.where(F.col(value).isNotNull())
+    per = rows.groupBy("cab_driver_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"), F.var_samp(value).alias("v"))
+    per, keys = with_scope(per, [])
+    fleet = rows.agg(F.count(F.lit(1)).alias("__big_n"), F.avg(value).alias("__big_m"),
+                     F.var_samp(value).alias("__big_v"))
+    fleet, _ = with_scope(fleet, [])
+    joined = join_on(per, fleet, keys)
+    n, big_n = F.col("n").cast("double"), F.col("__big_n").cast("double")
+    rest_n = big_n - n
+    rest_m = (big_n * F.col("__big_m") - n * F.col("m")) / rest_n
+    delta = F.col("m") - rest_m
+    rest_ss = ((big_n - 1) * F.col("__big_v") - (n - 1) * F.coalesce(F.col("v"), F.lit(0.0))
+               - delta * delta * n * rest_n / big_n)
+    rest_v = F.greatest(F.lit(0.0), rest_ss) / (rest_n - 1)
+    qa, qb = F.col("v") / n, rest_v / rest_n
+    se = F.sqrt(qa + qb)
+    ok = (F.col("n") >= 2) & (rest_n >= 2) & (se > 0)
+    df = (qa + qb) ** 2 / (qa ** 2 / (n - 1) + qb ** 2 / (rest_n - 1))
+    out = joined.select(
+        "cab_driver_id", F.col("n").cast("long").alias("trips"), F.col("m").alias("mean_tip"),
+        rest_n.cast("long").alias("rest_trips"), rest_m.alias("rest_mean_tip"),
+        F.when(ok, delta / se).alias("t_statistic"), F.when(ok, df).alias("df"))
+    out = out.withColumn("p_value", t_p_value("t_statistic", "df", "two-sided"))
+    return out.withColumn("significant", F.col("p_value") < alpha)
+
+
+def run_driver_tip_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_tip_ttest(clean_trips(spark, data_dir))
+
+
 def run_night_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return night_mean(clean_trips(spark, data_dir))
 
