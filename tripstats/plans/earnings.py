@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripstats.functions import recode as R
 from tripstats.functions.distributions import t_p_value
-from tripstats.operators.anova import group_moments
 from tripstats.operators.keys import join_on, merge_results, rank_column, with_scope
 from tripstats.operators.ttest import two_sample_ttest
 from tripstats.plans.ingest import clean_trips
