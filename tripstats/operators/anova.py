@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripstats.functions.distributions import f_upper_tail
 from tripstats.operators.keys import drop_scope, join_on, with_scope
-from tripstats.operators.quantiles import group_medians, usable
+from tripstats.operators.quantiles import group_medians, usable, value_frequencies
 
 
 def group_moments(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -65,14 +65,17 @@ def levene(df: DataFrame, by: Sequence[str], group: str, value: str,
            min_size: int = 2, alpha: float = 0.05) -> DataFrame:
     """Brown-Forsythe Levene test: ANOVA of |x - group median| (median interpolated).
 
+    Deviations are taken on the frequency table (one row per distinct value and group,
+    weighted by its count), so the raw rows are read once, for the counts.
     Returns (by, groups, n, statistic, p_value, variances_equal, status).
     """
     df, keys = with_scope(df, by)
     rows = df.where(usable(value)).select(*keys, group, value)
+    freq = value_frequencies(rows, keys + [group], value)
     medians = group_medians(rows, keys + [group], value, "__median").drop("n")
-    centred = join_on(rows, medians, keys + [group]).withColumn(
+    centred = join_on(freq, medians, keys + [group]).withColumn(
         "__dev", F.abs(F.col(value) - F.col("__median")))
-    out = one_way_anova(centred, keys, group, "__dev", min_size, alpha)
+    out = anova_from_moments(weighted_moments(centred, keys + [group], "__dev"), keys, min_size, alpha)
     out = out.select(*keys, "groups", "n", F.col("f_statistic").alias("statistic"), "p_value",
                      (F.col("p_value") > alpha).alias("variances_equal"), "status")
     return drop_scope(out, by)
