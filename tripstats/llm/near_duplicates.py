@@ -2,8 +2,9 @@
 
 1. Every text becomes a set of word shingles, a MinHash sketch and band keys. Texts with
    equal sets form a class, and only its smallest doc_id goes on.
-2. In each band bucket a leader, drawn anew for every bucket, is paired with the others.
-   Groups of thousands of copies so cost one pair per member and bucket, not all pairs.
+2. In each band bucket the document that shares most buckets with others leads, and is paired
+   with the rest. That is mostly the text that the others were copied from, so a group of
+   thousands of copies comes together without comparing all pairs.
 3. Sketches of a pair are compared in batches. After each batch the pair is dropped if the
    posterior probability that its similarity reaches the threshold is below
    ``miss_probability``; survivors are decided on their full shingle sets.
@@ -26,8 +27,8 @@ from tripstats.llm.corpus import read_table, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-BANDS, BAND_ROWS = 30, 5
-BATCH = 30
+BANDS, BAND_ROWS = 40, 6
+BATCH = 40
 SKETCHES = "doc_id long, n_shingles long, set_id binary, sketch binary, bands array<long>"
 SETS = "doc_id long, shingles binary"
 
@@ -47,11 +48,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     classes = worded.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     firsts = worded.join(classes, "set_id").where("doc_id = first_id").select("doc_id", "sketch", "bands")
 
-    keyed = firsts.select("doc_id", "sketch", F.explode("bands").alias("band"))
-    drawn = F.struct(F.xxhash64("doc_id", "band").alias("draw"), "doc_id")
-    shared = (keyed.groupBy("band").agg(F.min(drawn)["doc_id"].alias("leader"), F.max("doc_id").alias("high"),
-                                        F.min("doc_id").alias("low")).where("low < high").select("band", "leader"))
-    members = saved(keyed.select("band", "doc_id").join(shared, "band"), "buckets")
+    keyed = firsts.select("doc_id", F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = saved(keyed.join(shared, "band"), "buckets")
+    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    leaders = (members.join(company, "doc_id").groupBy("band")
+               .agg(F.max(F.struct("company", (-F.col("doc_id")).alias("id")))["id"].alias("id"))
+               .select("band", (-F.col("id")).alias("leader")))
+    members = saved(members.select("band", "doc_id").join(leaders, "band"), "led-buckets")
 
     involved = members.select("doc_id").distinct()
     sets = saved(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -30,7 +30,7 @@ from tripstats.llm.suffix_sorting import deep_shallow_sort
 
 LENGTH = 100
 GRAM = 28
-COMMON = 500
+COMMON = 2000
 CHUNK_BYTES = 4_000_000
 KEYS = "chunk long, range long, keys binary, counts binary"
 REPEATED = "chunk long, keys binary, common binary"
@@ -115,8 +115,8 @@ def _group_samples(texts, group, length):
 def _sample_counter(length: int, ranges: int):
     def count(table: pa.Table) -> pa.Table:
         texts = text_bytes(table["text"].filter(table["doc_id"].is_valid()))
-        found = [samples[5] for samples in _samples(texts, length)]
-        keys, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
+        found = [(samples[5], samples[0]) for samples in _samples(texts, length)]
+        keys, counts = _occurrences(*(np.concatenate(x) for x in zip(*found))) if found else (np.empty(0, np.uint64), np.empty(0, int))
         part = (keys % np.uint64(ranges)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         bounds = np.searchsorted(part[order], np.arange(ranges + 1)).tolist()
@@ -127,6 +127,17 @@ def _sample_counter(length: int, ranges: int):
     return count
 
 
+def _occurrences(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes and the number of texts with each; 2 if one text alone repeats it."""
+    order = np.lexsort((texts, hashes))
+    hashes, texts = hashes[order], texts[order]
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    first = np.flatnonzero(new)
+    new[1:] |= texts[1:] != texts[:-1]
+    times = np.diff(np.append(first, len(hashes)))
+    return hashes[first], np.maximum(np.add.reduceat(new.astype(int), first), np.minimum(times, 2))
+
+
 def _find_repeated(table: pa.Table) -> pa.Table:
     """Per chunk the hashes that occur more than once in the corpus, and which are common."""
     parts = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
@@ -154,15 +165,18 @@ def _context_cutter(length: int):
         doc_ids = texts["doc_id"].to_pylist()
         rows: list[tuple] = []
         seen: set[tuple[bytes, int]] = set()
+        settled: dict[int, list[list[int]]] = {}
         if len(keys):
             for samples in _samples(text_bytes(texts["text"]), length):
-                rows.extend(_contexts(samples, keys, common, doc_ids, length, seen))
+                rows.extend(_contexts(samples, keys, common, doc_ids, length, seen, settled))
+        rows.extend((doc_id, doc_id, a, 0, None, b - a) for doc_id, spans in settled.items() for a, b in spans)
         return _table(CONTEXTS, zip(*rows) if rows else [[]] * 6)
 
     return cut
 
 
-def _contexts(samples, keys, common, doc_ids, length, seen):
+def _contexts(samples, keys, common, doc_ids, length, seen, settled):
+    """Yields contexts that are new to the chunk; spans of others go to ``settled``, joined."""
     number, origin, place, first, last, hashes, content, prefix = samples
     found = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
     known = keys[found] == hashes
@@ -180,7 +194,11 @@ def _contexts(samples, keys, common, doc_ids, length, seen):
         for text, where, before, a, b, k in zip(*(c.tolist() for c in columns)):
             context = raw[a:b]
             if (context, before) in seen:
-                yield doc_ids[text], doc_ids[text], where, before, None, b - a
+                spans, begin = settled.setdefault(doc_ids[text], []), where - before
+                if spans and spans[-1][0] <= begin <= spans[-1][1]:
+                    spans[-1][1] = max(spans[-1][1], begin + b - a)
+                else:
+                    spans.append([begin, begin + b - a])
             else:
                 seen.add((context, before))
                 yield k, doc_ids[text], where, before, context, b - a
