@@ -27,11 +27,11 @@ def export_files(spark, small_dir):
 
 
 def _resume_equals_straight(spark, export_files, run):
-    straight = run(spark, export_files, tempfile.mkdtemp(prefix="straight-"), "*.parquet", 1, True)
+    straight = run(spark, export_files, tempfile.mkdtemp(prefix="straight-"), 1, True)
     root = tempfile.mkdtemp(prefix="resumed-")
-    run(spark, export_files, root, "*.parquet", 1, False)
-    run(spark, export_files, root, "*.parquet", 1, False)
-    resumed = run(spark, export_files, root, "*.parquet", 1, True)
+    run(spark, export_files, root, 1, False)
+    run(spark, export_files, root, 1, False)
+    resumed = run(spark, export_files, root, 1, True)
     a = sorted(map(tuple, straight.collect()))
     b = sorted(map(tuple, resumed.collect()))
     assert len(a) == len(b)
@@ -63,6 +63,25 @@ def test_stream_daily_resume(spark, export_files, small_dir):
     assert rows
 
 
+def test_table_as_a_folder_of_parts_and_caller_given_state(spark, small_dir, tmp_path):
+    read_cab_trips(spark, small_dir).repartition(3).write.parquet(str(tmp_path / "cab_trips.parquet"))
+    expected = clean_trips(spark, small_dir).count()
+    for _ in range(2):
+        assert S.run_trip_stream_ingest(spark, str(tmp_path), f"file://{tmp_path}/state").count() == expected
+    assert spark.read.parquet(str(tmp_path / "state" / "quarantine")).where("reason = ''").count() == 0
+    assert S.run_streaming_zone_tipping(spark, str(tmp_path)).count() > 0
+
+
+def test_first_batch_with_only_late_rows(spark, tmp_path):
+    row = (1, 2, "M", 3, 4.0, 1, "2026-01-01", "Day", 10, 1.0, 5.0, "2026-02-01 00:00:00")
+    raw = spark.createDataFrame([row], "trip_id long, cab_driver_id long, gender string, pickup_colombo_id int, "
+                                "dropoff_colombo_id double, n_passengers int, trip_date string, pickup_time string, "
+                                "duration_min int, tip double, total_amount double, export_ts string")
+    raw = raw.withColumn("trip_date", F.to_date("trip_date")).withColumn("export_ts", F.col("export_ts").cast("timestamp_ntz"))
+    raw.write.parquet(str(tmp_path / "cab_trips.parquet"))
+    assert S.run_daily_zone_earnings_stream(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("name", ["trip_stream_ingest", "streaming_zone_tipping", "daily_zone_earnings_stream"])
 def test_stream_matches_reference_sql(spark, small_dir, name):
     from tripstats.jobs import JOBS

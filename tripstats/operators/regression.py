@@ -82,6 +82,8 @@ def fit_least_squares(df: DataFrame, features: str, label: str, width: int) -> L
     beta[keep] = solution / scale[keep]
     sums_x = gram[0, 1:]
     variance = (np.diag(gram)[1:] - sums_x ** 2 / n) / (n - 1) if n > 1 else np.zeros(width)
+    # What is left of a constant slot is rounding, far below its mean square.
+    variance[variance <= 1e-13 * np.diag(gram)[1:] / max(n, 1)] = 0.0
     return LinearFit(intercept=float(beta[0]), coefficients=beta[1:], defined=keep[1:], rows=int(n),
                      feature_std=np.sqrt(np.maximum(variance, 0.0)))
 

@@ -125,7 +125,9 @@ def pearson_correlation(trips: DataFrame, xs=("duration_min", "n_passengers"), y
     long = trips.select(F.col(y).cast("double").alias("__y"), F.inline(F.array(*[
         F.struct(F.lit(x).alias("x"), F.col(x).cast("double").alias("__x")) for x in xs])))
     agg = long.groupBy("x").agg(*pearson("__x", "__y"))
-    return agg.select("x", F.lit(y).alias("y"), "pairs", correlation_value().alias("r"))
+    asked = trips.sparkSession.createDataFrame([(x,) for x in xs], "x string")
+    return asked.join(agg, "x", "left").select(
+        "x", F.lit(y).alias("y"), F.coalesce("pairs", F.lit(0).cast("long")).alias("pairs"), correlation_value().alias("r"))
 
 
 def duration_fare_fit(trips: DataFrame, x: str = "duration_min") -> DataFrame:
@@ -159,15 +161,17 @@ def driver_tip_ttest(trips: DataFrame, value: str = "tip", alpha: float = 0.05)
     joined = join_on(per, fleet, keys)
     n, big_n = F.col("n").cast("double"), F.col("__big_n").cast("double")
     rest_n = big_n - n
-    rest_m = (big_n * F.col("__big_m") - n * F.col("m")) / rest_n
+    rest_m = (big_n * F.col("__big_m") - n * F.col("m"))
+    rest_m = F.try_divide(rest_m, rest_n)
     delta = F.col("m") - rest_m
     rest_ss = ((big_n - 1) * F.col("__big_v") - (n - 1) * F.coalesce(F.col("v"), F.lit(0.0))
                - delta * delta * n * rest_n / big_n)
-    rest_v = F.greatest(F.lit(0.0), rest_ss) / (rest_n - 1)
-    qa, qb = F.col("v") / n, rest_v / rest_n
+    rest_v = F.greatest(F.lit(0.0), rest_ss) 
+    rest_v = F.try_divide(rest_v, rest_n - 1)
+    qa, qb = F.col("v") / n, F.try_divide(rest_v, rest_n)
     se = F.sqrt(qa + qb)
     ok = (F.col("n") >= 2) & (rest_n >= 2) & (se > 0)
-    df = (qa + qb) ** 2 / (qa ** 2 / (n - 1) + qb ** 2 / (rest_n - 1))
+    df = F.try_divide((qa + qb) ** 2, F.try_divide(qa ** 2, n - 1) + F.try_divide(qb ** 2, rest_n - 1))
     out = joined.select(
         "cab_driver_id", F.col("n").cast("long").alias("trips"), F.col("m").alias("mean_tip"),
         rest_n.cast("long").alias("rest_trips"), rest_m.alias("rest_mean_tip"),

@@ -1,8 +1,8 @@
 """Raw exports to the clean trip table.
 
 A trip can be exported several times: exact repeats, and later exports that correct the
-tip and total. The latest export of each trip_id is the true one. Keeping it is one
-partially aggregated ``max_by`` on trip_id, a hash aggregation with no sort. The kept row
+tip and total. The latest export of each trip_id is the true one. Few trips have more than
+one, so rows are dealt by trip_id first and aggregated once, after one shuffle and sort. The kept row
 is then checked against the validity rules; failures go to a quarantine table with the
 names of the rules they broke, never to the clean table.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstats import schemas
 from tripstats.functions.recode import round_half_even
@@ -47,7 +48,7 @@ def failed_rules(rules: dict[str, Column] | None = None) -> Column:
 def latest_exports(raw: DataFrame) -> DataFrame:
     """One row per trip_id: its row with the greatest export_ts."""
     others = [c for c in raw.columns if c != "trip_id"]
-    return (raw.groupBy("trip_id")
+    return (raw.repartition("trip_id").groupBy("trip_id")
             .agg(F.max_by(F.struct(*others), "export_ts").alias("__latest"))
             .select("trip_id", "__latest.*"))
 
@@ -80,29 +81,22 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_from_raw(read_cab_trips(spark, data_dir))
 
 
-def write_trip_tables(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the clean and quarantine tables under ``out_dir``.
+def write_trip_tables(raw: DataFrame, out_dir: str) -> None:
+    """Write every trip once under ``out_dir``, valid ones to ``valid=true``, others to ``valid=false``.
 
-    The checked table is materialised once and both outputs are filtered from it, so the
-    raw scan and the dedup shuffle run once. Writes overwrite, so a rerun or a restart
-    after a failure leaves exactly one copy of each trip.
+    Both keep the raw values and the names of failed rules. A rerun overwrites what an earlier run
+    left, so there is exactly one copy of each trip.
     """
-    checked_path = f"{out_dir}/_checked"
-    checked_trips(raw).write.mode("overwrite").parquet(checked_path)
-    checked = raw.sparkSession.read.parquet(checked_path)
-    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    _clean_columns(checked.where(F.size("failed_rules") == 0)).write.mode("overwrite").parquet(clean_path)
-    (checked.where(F.size("failed_rules") > 0)
-     .select(*schemas.RAW_TRIPS.fieldNames(), F.concat_ws(",", "failed_rules").alias("reason"))
-     .write.mode("overwrite").parquet(quarantine_path))
-    return clean_path, quarantine_path
+    checked = checked_trips(raw).withColumn("valid", F.size("failed_rules") == 0)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
 
 
 def run_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest job: write clean and quarantine tables, return the clean table read back."""
+    """Ingest job: write valid and quarantined trips, return the clean table read back."""
     out_dir = scratch_path(spark, "trip_ingest")
-    clean_path, _ = write_trip_tables(read_cab_trips(spark, data_dir), out_dir)
-    return spark.read.schema(schemas.CLEAN_TRIPS).parquet(clean_path)
+    write_trip_tables(read_cab_trips(spark, data_dir), out_dir)
+    schema = T.StructType([*schemas.RAW_TRIPS.fields, T.StructField("valid", T.BooleanType())])
+    return _clean_columns(spark.read.schema(schema).parquet(out_dir).where("valid"))
 
 
 def run_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

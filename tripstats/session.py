@@ -8,20 +8,25 @@ create a folder of their own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tripstats") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC, no web UI."""
+    """A session configured the way the jobs expect: AQE on, UTC, no web UI.
+
+    Shuffle partitions are 8 on a local master and the cluster's own setting elsewhere.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -42,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     spark_ctx = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or spark_ctx.getCheckpointDir()
     if not root:
+        if not spark_ctx.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripstats-")
     if not spark_ctx.getCheckpointDir():
         spark_ctx.setCheckpointDir(root)
@@ -53,13 +60,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tripstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, in whatever file system its scheme names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def ship_by_value(module_name: str) -> None:

@@ -24,17 +24,18 @@ from tripstats import schemas
 from tripstats.plans.ingest import _clean_columns, failed_rules, latest_exports
 from tripstats.plans.tipping import zone_tipping
 from tripstats.session import exists, scratch_path
+from tripstats.sources.tables import table_path
 
 LATE_DAYS = 3
 
 
-def read_trip_stream(spark: SparkSession, source_dir: str, file_glob: str = "cab_trips.parquet",
-                     files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip exports from the parquet files in ``source_dir`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schemas.RAW_TRIPS).option("pathGlobFilter", file_glob)
+def read_trip_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw trip exports from ``source``: a parquet file, a folder of part files, or a glob of them."""
+    reader = spark.readStream.schema(schemas.RAW_TRIPS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    # A stream takes a plain path for a folder; a pattern may match a file or a folder.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]" if source[-1].isalnum() else source)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -47,9 +48,10 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by earlier batches under ``path/batch_id=N`` (optionally N < before)."""
-    if not exists(path):
-        return spark.createDataFrame([], f"{schema}, batch_id long")
-    df = spark.read.option("basePath", path).parquet(path)
+    schema = f"{schema}, batch_id long"
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
@@ -77,15 +79,19 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return resolved.select(*schemas.RAW_TRIPS.fieldNames(), F.concat_ws(",", "failed_rules").alias("reason"))
 
 
-def run_stream_ingest(spark: SparkSession, source_dir: str, root: str, file_glob: str = "cab_trips.parquet",
-                      files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    stream = read_trip_stream(spark, source_dir, file_glob, files_per_trigger)
+def run_stream_ingest(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    stream = read_trip_stream(spark, source, files_per_trigger)
     _run(stream, lambda batch, batch_id: append_changes(batch, batch_id, root), f"{root}/_checkpoint", available_now)
+    stream_quarantine(spark, root).write.mode("overwrite").parquet(f"{root}/quarantine")
     return stream_clean_table(spark, root)
 
 
-def run_trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_stream_ingest(spark, data_dir, scratch_path(spark, "trip_stream"))
+def run_trip_stream_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The clean table from the export stream; a run with an earlier run's ``state_dir`` resumes it.
+
+    Invalid trips are written to ``quarantine`` in that folder, with their reasons.
+    """
+    return run_stream_ingest(spark, table_path(data_dir, "cab_trips"), state_dir or scratch_path(spark, "trip_stream"))
 
 
 # ---- zone tipping with corrections ---------------------------------------------------
@@ -124,15 +130,16 @@ def zone_tipping_from_deltas(spark: SparkSession, root: str) -> DataFrame:
                        (F.col("tipped") / F.col("trips")).alias("tip_probability"))
 
 
-def run_stream_tipping(spark: SparkSession, source_dir: str, root: str, file_glob: str = "cab_trips.parquet",
-                       files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    stream = read_trip_stream(spark, source_dir, file_glob, files_per_trigger)
+def run_stream_tipping(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    stream = read_trip_stream(spark, source, files_per_trigger)
     _run(stream, lambda batch, batch_id: tipping_deltas(batch, batch_id, root), f"{root}/_checkpoint", available_now)
     return zone_tipping_from_deltas(spark, root)
 
 
-def run_streaming_zone_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_stream_tipping(spark, data_dir, scratch_path(spark, "zone_tipping_stream"))
+def run_streaming_zone_tipping(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Zone tipping from the export stream; a run with an earlier run's ``state_dir`` resumes it."""
+    return run_stream_tipping(spark, table_path(data_dir, "cab_trips"),
+                              state_dir or scratch_path(spark, "zone_tipping_stream"))
 
 
 def batch_zone_tipping(trips: DataFrame) -> DataFrame:
@@ -154,14 +161,15 @@ def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         f"{root}/on_time/batch_id={batch_id}")
     batch.agg(F.max("export_ts").alias("high_water")).write.mode("overwrite").parquet(
         f"{root}/progress/batch_id={batch_id}")
-    high_water = _read_batches(spark, f"{root}/progress", "high_water timestamp_ntz") \
-        .where(F.col("batch_id") <= batch_id).agg(F.max("high_water")).first()[0]
+    marks = _read_batches(spark, f"{root}/progress", "high_water timestamp_ntz")
+    before, high_water = marks.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("high_water"))),
+                                   F.max(F.when(F.col("batch_id") <= batch_id, F.col("high_water")))).first()
     if high_water is None:
         return
-    emitted = _read_batches(spark, f"{root}/days", "trip_date date, pickup_colombo_id int, trips long, "
-                            "revenue double, tips double", before=batch_id).select("trip_date").distinct()
     rows = _read_batches(spark, f"{root}/on_time", RAW_DDL).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    closing = rows.where(day_close() <= F.lit(high_water)).join(emitted, "trip_date", "left_anti")
+    closing = rows.where(day_close() <= F.lit(high_water))
+    if before is not None:
+        closing = closing.where(day_close() > F.lit(before))
     latest = latest_exports(closing).where(F.size(failed_rules()) == 0)
     days = latest.groupBy("trip_date", "pickup_colombo_id").agg(
         F.count(F.lit(1)).cast("long").alias("trips"), F.sum("total_amount").alias("revenue"),
@@ -175,12 +183,12 @@ def closed_days(spark: SparkSession, root: str) -> DataFrame:
     return days.select("trip_date", "pickup_colombo_id", "trips", "revenue", "tips")
 
 
-def run_stream_daily(spark: SparkSession, source_dir: str, root: str, file_glob: str = "cab_trips.parquet",
-                     files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    stream = read_trip_stream(spark, source_dir, file_glob, files_per_trigger)
+def run_stream_daily(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    stream = read_trip_stream(spark, source, files_per_trigger)
     _run(stream, lambda batch, batch_id: daily_batch(batch, batch_id, root), f"{root}/_checkpoint", available_now)
     return closed_days(spark, root)
 
 
-def run_daily_zone_earnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_stream_daily(spark, data_dir, scratch_path(spark, "daily_zone_stream"))
+def run_daily_zone_earnings_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Closed days from the export stream; a run with an earlier run's ``state_dir`` resumes it."""
+    return run_stream_daily(spark, table_path(data_dir, "cab_trips"), state_dir or scratch_path(spark, "daily_zone_stream"))
