@@ -79,7 +79,7 @@ def _shingles(texts: list[np.ndarray], words: int) -> Iterator[np.ndarray]:
     starts, stops = edges[::2], edges[1::2]
     hashes = PrefixHashes(content).slices(starts, stops)
     rolled = hashes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(hashes))):
         rolled[:len(hashes) - k] = rolled[:len(hashes) - k] * np.uint64(_BASE) + hashes[k:]
     rolled = mixed(rolled)
     ends = np.cumsum([len(text) + 1 for text in texts])

@@ -162,6 +162,8 @@ def _context_cutter(length: int):
         common = np.concatenate([np.empty(0, bool), *(np.frombuffer(x, bool) for x in repeated["common"].to_pylist())])
         order = np.argsort(keys)
         keys, common = keys[order], common[order]
+        doc_ids = texts["doc_id"].to_numpy()
+        texts = texts.filter(pa.array(np.append(True, doc_ids[1:] != doc_ids[:-1])[:len(doc_ids)]))
         doc_ids = texts["doc_id"].to_pylist()
         rows: list[tuple] = []
         seen: set[tuple[bytes, int]] = set()
