@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["cab_trips", "colombo_zones", "lineitem", "trip_csv_lines", "sheet_rows"]
@@ -29,6 +30,8 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
 
 
 def _cell(v):
+    if isinstance(v, (list, np.ndarray)):
+        return ",".join(v)
     if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):

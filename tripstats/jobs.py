@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
-from tripstats.plans import (distributions, earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
+from tripstats.plans import (distributions, drivers, earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
                              routes, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -56,6 +56,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ttest_pooled": earnings.run_ttest_pooled,
     "ttest_auto": earnings.run_ttest_auto,
     "driver_tip_ttest": earnings.run_driver_tip_ttest,
+    "driver_monthly_statement": drivers.run_driver_monthly_statement,
+    "trip_version_history": drivers.run_trip_version_history,
     "group_mean_count": earnings.run_group_mean_count,
     "weekday_means": earnings.run_weekday_means,
     "passenger_stats": earnings.run_passenger_stats,
