@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tripstats.llm import near_duplicates, repeated_passages
@@ -79,6 +80,29 @@ def test_near_duplicates_equal_brute_force(odd_documents, spark, small_dir):
                 assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_links_between_followers_of_a_leader(spark):
+    """Copies that differ more from the text they came from than from one another."""
+    base = [f"w{i}" for i in range(200)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 90):
+        edits = {(i // 3 * 31 + k * 23) % 200 for k in range(5 + i // 3 % 4)} | ({i * 7 % 200} if i % 3 else set())
+        texts[i] = " ".join(f"new{i // 3}-{k}" if k in edits else word for k, word in enumerate(base))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = components(texts, 5)
+    assert 10 < len({component for _, component in expected.values()}) < 60
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates.near_duplicates(documents).collect()}
+    assert found == expected
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(3)
+    for common, own in ((0, 1), (300, 0), (300, 40), (5000, 3000)):
+        shared = random.integers(0, 2**63, common, dtype=np.uint64)
+        a, b = (np.concatenate([shared, random.integers(0, 2**63, own, dtype=np.uint64)]) for _ in range(2))
+        bits = np.bitwise_count((near_duplicates.parities(a) ^ near_duplicates.parities(b)).view(np.uint64)).sum()
+        assert bits <= 2 * own and (bits > 0) == (own > 0)
+
+
 def test_empty_tables(odd_documents):
     none = odd_documents.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

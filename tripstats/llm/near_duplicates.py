@@ -9,7 +9,8 @@
    posterior probability that its similarity reaches the threshold is below
    ``miss_probability``; survivors are decided on their full shingle sets.
 4. Pairs that share a bucket and are still in different components are then checked too, so
-   that no link is lost to the choice of leaders.
+   that no link is lost to the choice of leaders. Most of them differ too much already by the
+   parities of their sets, which are compared inside the join, so such pairs are never made.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 40, 6
 BATCH = 40
+PARITY_WORDS = 16
 SKETCHES = "doc_id long, n_shingles long, set_id binary, sketch binary, bands array<long>"
-SETS = "doc_id long, shingles binary"
+SETS = "doc_id long, shingles binary, size long, parity array<long>"
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -71,7 +73,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     by_leader = links(members.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
     found = connected_components(by_leader)
-    rest = links(_split_pairs(members, found))
+    rest = links(_split_pairs(members, found, sets, similarity_percent))
     if not rest.isEmpty():
         found = connected_components(by_leader.unionAll(rest))
 
@@ -84,19 +86,27 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _split_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs within a bucket whose documents are in different components so far.
+def _split_pairs(members: DataFrame, found: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """Pairs within a bucket that are in different components so far and may yet be linked.
 
     A bucket's leader has met all others, so one side of each pair comes from outside the
-    leader's component; in a large group of copies those are few.
+    leader's component; in a large group of copies those are few. Each parity bit in which
+    two sets differ stands for at least one shingle that only one of them holds, and linked
+    sets of n and m shingles have at most (n + m) * (100 - s) / (100 + s) such shingles.
     """
     known = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("band", "leader", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     of_leader = known.where("doc_id = leader").select("band", F.col("component").alias("main")).distinct()
     known = known.where("doc_id <> leader").join(of_leader, "band")
-    outside = known.where("component <> main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    other = known.select("band", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    return outside.join(other, "band").where("ca <> cb").select("a", "b")
+    outside = known.where("component <> main")
+    other = known.join(outside.select("band").distinct(), "band", "left_semi")
+    parities = sets.select("doc_id", "size", "parity")
+    a, b = (side.join(parities, "doc_id").select("band", "doc_id", "component", "size", "parity").alias(name)
+            for side, name in ((outside, "a"), (other, "b")))
+    differing = sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    close = differing * (100 + similarity_percent) <= (F.col("a.size") + F.col("b.size")) * (100 - similarity_percent)
+    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component")) & close)
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
 
 
 def _paired(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -146,11 +156,23 @@ def _sketcher(shingle_words: int):
 _SECOND = 0x5851F42D4C957F2D
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * PARITY_WORDS classes of hashes, whether a set holds an odd number of them."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingler(shingle_words: int):
     def shingle(batches):
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch.column(1), shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+            sets = list(shingle_sets(batch.column(1), shingle_words))
+            odd = np.concatenate([np.empty(0, np.int64), *map(parities, sets)])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * PARITY_WORDS, pa.int32()), pa.array(odd))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary()),
+                 pa.array([len(x) for x in sets], pa.int64()), lists],
+                names=["doc_id", "shingles", "size", "parity"])
 
     return shingle
 
