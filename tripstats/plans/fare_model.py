@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.functions import recode as R
 from tripstats.operators.histogram import equal_width_histogram
 from tripstats.operators.keys import join_on, merge_results, rank_column, with_scope
 from tripstats.operators.ordering import ordered_positions
@@ -181,6 +182,14 @@ class FareModel:
     def scored(self) -> DataFrame:
         return self.table.withColumn("features", self.features).withColumn("prediction", self.fit.predict("features"))
 
+    def score(self, trips: DataFrame) -> DataFrame:
+        """``trips`` with the ``prediction`` of their fare; they need not have amounts yet.
+
+        Zones, days and passenger counts beyond those of the training rows add nothing."""
+        derived = {"is_male": R.is_male("gender"), "is_day": R.is_day("pickup_time"), "day_number": R.day_number("trip_date")}
+        scored = trips.withColumns(derived).withColumn("__features", self.features)
+        return scored.withColumn("prediction", self.fit.predict("__features")).drop("__features", *derived)
+
 
 def fit_fare_model(trips: DataFrame, notebook: bool = False) -> FareModel:
     table = model_table(trips, notebook)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions import recode as R
@@ -33,8 +33,15 @@ def prepare_model_input(trips: DataFrame) -> DataFrame:
         R.fare().alias("fare"))
 
 
-def with_segments(trips: DataFrame) -> DataFrame:
-    """Each trip twice: once in 'Overall' and once in its gender-by-shift segment."""
+def with_segments(trips: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
+    """Each trip once in every segment it belongs to.
+
+    ``segments`` maps names to conditions on the trips' columns. Without it a trip is in
+    'Overall' and in its gender-by-shift segment.
+    """
+    if segments is not None:
+        names = [F.when(condition, F.lit(name)) for name, condition in segments.items()]
+        return trips.withColumn("segment", F.explode(F.array_compact(F.array(*names))))
     seg = R.segment_name(R.is_male("gender"), R.is_day("pickup_time"))
     return trips.withColumn("segment", F.explode(F.array(F.lit("Overall"), seg)))
 

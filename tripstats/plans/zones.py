@@ -7,7 +7,7 @@ every statistic runs once with ``by=["segment"]`` instead of five separate jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.operators.anova import anova_from_moments, group_moments, levene, one_way_anova, weighted_moments
@@ -25,8 +25,8 @@ SEGMENT_COLUMNS = {"Overall": "overall", "Male Day": "male_day", "Male Night": "
                    "Female Day": "female_day", "Female Night": "female_night"}
 
 
-def segmented(trips: DataFrame) -> DataFrame:
-    return with_segments(trips.select("trip_id", "gender", "pickup_time", ZONE, AMOUNT))
+def segmented(trips: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
+    return with_segments(trips, segments).select("segment", ZONE, AMOUNT)
 
 
 def zone_means(trips: DataFrame, by=()) -> DataFrame:
@@ -134,10 +134,13 @@ def _profitability(rows: DataFrame, by) -> DataFrame:
     return out
 
 
-def segment_profitability(trips: DataFrame) -> DataFrame:
+def segment_profitability(trips: DataFrame, segments: dict[str, Column] | None = None) -> DataFrame:
     """Per segment and zone: trips, mean, Shapiro-Wilk; per segment: Levene, ANOVA; the
-    zone's count of significant pairs; ranks by mean and by significant pairs."""
-    out = _profitability(segmented(trips), ["segment"])
+    zone's count of significant pairs; ranks by mean and by significant pairs.
+
+    ``segments`` names the caller's own segments, each with its condition; trips loaded from
+    CSV files or workbooks serve as well as ingested ones."""
+    out = _profitability(segmented(trips, segments), ["segment"])
     ranked = out.withColumn("mean_rank", rank_column(["segment"], [F.desc("mean_amount"), F.asc(ZONE)]))
     ranked = ranked.withColumn("__has", F.col("significant_pairs") > 0)
     sig_rank = rank_column(["segment", "__has"], [F.desc("significant_pairs"), F.asc(ZONE)])
