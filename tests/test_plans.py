@@ -33,6 +33,17 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schema == "trip_date:date"
 
 
+@pytest.mark.parametrize("name", ["time_split", "time_split_train_fraction", "scatter_density"])
+def test_totals_are_not_joined_by_cartesian_product(spark, small_dir, name):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        assert "CartesianProduct" not in plan(JOBS[name](spark, small_dir))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_python_only_on_pair_rows(spark, small_dir):
     text = plan(JOBS["mann_whitney_pairs"](spark, small_dir))
     assert text.count("ArrowEvalPython") <= 1

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.operators.keys import drop_scope, join_on, with_scope
+from tripstats.operators.keys import drop_scope, join_on, one_row_broadcast, with_scope
 from tripstats.operators.quantiles import interpolated_quantiles, usable, value_frequencies
 
 
@@ -48,7 +48,8 @@ def _histogram_with_stats(rows, stats, keys, value, bins, fill_empty):
     bins_col = F.lit(int(bins)) if isinstance(bins, int) else bins
     lo, hi = _edges(F.col("lo"), F.col("hi"))
     stats = stats.withColumn("bins", bins_col.cast("int")).withColumn("__lo", lo).withColumn("__hi", hi)
-    tagged = join_on(rows.select(*keys, value), stats.select(*keys, "bins", "__lo", "__hi"), keys)
+    limits = one_row_broadcast(stats.select(*keys, "bins", "__lo", "__hi"), keys)
+    tagged = join_on(rows.select(*keys, value), limits, keys)
     counts = tagged.groupBy(*keys, bin_index(F.col(value), F.col("__lo"), F.col("__hi"), F.col("bins")).alias("bin")) \
         .agg(F.count(F.lit(1)).alias("count"))
     if fill_empty:
@@ -124,7 +125,7 @@ def grid_counts(df: DataFrame, by: Sequence[str], x: str, y: str, bins: int = 40
     ylo, yhi = _edges(F.col("__ylo").cast("double"), F.col("__yhi").cast("double"))
     stats = stats.select(*keys, xlo.alias("__xlo"), xhi.alias("__xhi"), ylo.alias("__ylo"), yhi.alias("__yhi"))
     nb = F.lit(bins)
-    tagged = join_on(rows.select(*keys, x, y), stats, keys).select(
+    tagged = join_on(rows.select(*keys, x, y), one_row_broadcast(stats, keys), keys).select(
         *keys, "__xlo", "__xhi", "__ylo", "__yhi",
         bin_index(F.col(x).cast("double"), F.col("__xlo"), F.col("__xhi"), nb).alias("x_bin"),
         bin_index(F.col(y).cast("double"), F.col("__ylo"), F.col("__yhi"), nb).alias("y_bin"))

@@ -23,6 +23,15 @@ def drop_scope(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.drop(SCOPE) if not list(by) and SCOPE in df.columns else df
 
 
+def one_row_broadcast(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Broadcast per-key ``totals`` if everything is one scope, as they are a single row then.
+
+    The optimizer drops a join condition on the constant scope; without the broadcast a
+    large table would be joined to that row by a Cartesian product.
+    """
+    return F.broadcast(totals) if list(keys) == [SCOPE] else totals
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key (``<=>``).
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tripstats.functions import recode as R
 from tripstats.operators.histogram import equal_width_histogram
-from tripstats.operators.keys import join_on, merge_results, rank_column, with_scope
+from tripstats.operators.keys import join_on, merge_results, one_row_broadcast, rank_column, with_scope
 from tripstats.operators.ordering import ordered_positions
 from tripstats.operators.regression import LinearFit, fit_least_squares, regression_metrics
 from tripstats.plans.ingest import clean_trips
@@ -50,7 +50,7 @@ def split_by_date(trips: DataFrame, fraction: float = TEST_FRACTION, cut_from_en
     positioned = ordered_positions(trips, [], "trip_date", "trip_id")
     rows, keys = with_scope(positioned, [])
     total = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    joined = join_on(rows, total, keys)
+    joined = join_on(rows, one_row_broadcast(total, keys), keys)
     cut = F.floor(F.col("__n").cast("double") * fraction)
     if cut_from_end:
         part = F.when(F.col("position") > F.col("__n") - cut, "test").otherwise("train")
