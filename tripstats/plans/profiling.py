@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstats.operators.keys import rank_column
@@ -65,10 +65,19 @@ def approx_numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUM
 
 
 def category_counts(prepared: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Value counts per categorical column, ranked by count, ties by the value text."""
+    """Value counts per categorical column, ranked by count, ties by the value text.
+
+    Driver ids grow with the data, so values are ranked among those of equal count, and the
+    few distinct counts give how many values come before.
+    """
     long = stack_columns(prepared, columns, "string")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("count"))
-    return counts.withColumn("rank", rank_column(["column_name"], [F.desc("count"), F.asc_nulls_first("value")]))
+    higher = Window.partitionBy("column_name").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    before = (counts.groupBy("column_name", "count").agg(F.count(F.lit(1)).alias("__values"))
+              .select("column_name", "count", F.coalesce(F.sum("__values").over(higher), F.lit(0)).alias("__before")))
+    within = rank_column(["column_name", "count"], [F.asc_nulls_first("value")])
+    return (counts.join(before, ["column_name", "count"])
+            .select("column_name", "value", "count", (F.col("__before") + within).cast("int").alias("rank")))
 
 
 def date_summary(raw: DataFrame, date: str = "trip_date") -> DataFrame:
