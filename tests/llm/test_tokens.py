@@ -3,12 +3,16 @@
 import os
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from tripstats.llm import packing, word_table_bpe
 from tripstats.llm.byte_bpe import ByteBpe
 from tripstats.llm.corpus import default_tokenizer
 
+from .conftest import prose
+
 
 def test_byte_bpe_equals_the_library(odd_documents):
     path = default_tokenizer("byte_bpe_50k.json")
@@ -31,6 +35,27 @@ def test_word_table_round_trip(odd_documents):
     assert word_table_bpe.encode_documents(odd_documents.limit(0), path).count() == 0
 
 
+def test_rows_may_come_in_another_order_on_every_read(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(pa.array(np.random.default_rng().permutation(batch.num_rows)))
+
+    path = default_tokenizer("word_bpe_49k.json")
+    texts = {i: prose(i, 30) for i in range(200)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = word_table_bpe.encode_documents(documents.mapInArrow(shuffled, documents.schema), path, chunk_bytes=1000).collect()
+    library = Tokenizer.from_file(path)
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert np.frombuffer(row.ids, np.uint32).tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
+def test_a_chunk_without_all_its_words_is_an_error():
+    split = word_table_bpe._blocks([(0, word_table_bpe.DOCUMENTS, b""), (0, word_table_bpe.WORD_BUCKETS, word_table_bpe._pack(bytes(4)))])
+    with pytest.raises(ValueError, match="chunk 0 lacks 1 "):
+        list(word_table_bpe._joiner(default_tokenizer("word_bpe_49k.json"))([split]))
+
+
 def test_packing_places_every_token_once(odd_documents):
     rows = packing.pack_documents(odd_documents, default_tokenizer("byte_bpe_50k.json")).toPandas()
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):

@@ -8,7 +8,8 @@ with the vocabulary's pieces, again once for each distinct word.
 
 Words and positions travel as packed arrays, one row for a chunk and word bucket: a corpus
 has nearly as many rare words as rows of any other kind, and a row for each would outweigh
-the texts.
+the texts. A chunk's words and positions refer to each other, so one pass over the texts makes
+both, and they are saved before either is used.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.llm.corpus import default_tokenizer, read_table
+from tripstats.llm.corpus import default_tokenizer, read_table, saved
 
 CHUNK_BYTES = 16_000_000
 BLOCKS = "chunk long, bucket int, content binary"
@@ -40,16 +41,14 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, chunk_bytes: int
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    words = texts.mapInArrow(_splitter(buckets, chunk_bytes, words=True), BLOCKS)
-    positions = texts.mapInArrow(_splitter(buckets, chunk_bytes, words=False), BLOCKS)
-    ids = words.repartition(buckets, "bucket").mapInArrow(_word_encoder(tokenizer_file), BLOCKS)
-    together = positions.unionAll(ids).repartition("chunk").sortWithinPartitions("chunk", "bucket")
+    blocks = saved(texts.mapInArrow(_splitter(buckets, chunk_bytes), BLOCKS), "word-blocks")
+    ids = blocks.where("bucket >= 0").repartition(buckets, "bucket").mapInArrow(_word_encoder(tokenizer_file), BLOCKS)
+    together = blocks.where("bucket < 0").unionAll(ids).repartition("chunk").sortWithinPartitions("chunk", "bucket")
     return together.mapInArrow(_joiner(tokenizer_file), ENCODED)
 
 
-def _splitter(buckets: int, chunk_bytes: int, words: bool):
-    """Both kinds of blocks come from the same splits of the same table, so a chunk's number
-    and the order of its words are the same in either pass."""
+def _splitter(buckets: int, chunk_bytes: int):
+    """Per chunk a block of documents, one of its words' buckets, and the words of each bucket."""
 
     def chunks(batches):
         slots = defaultdict(count().__next__)
@@ -59,8 +58,7 @@ def _splitter(buckets: int, chunk_bytes: int, words: bool):
                 content = (text.as_py() or "").encode()
                 found = [slots[word] for word in content.split()]
                 doc_ids.append(doc_id)
-                if not words:
-                    positions.append(np.array(found, np.uint32))
+                positions.append(np.array(found, np.uint32))
                 held += len(content)
                 if held > chunk_bytes:
                     yield doc_ids, positions, slots
@@ -74,14 +72,12 @@ def _splitter(buckets: int, chunk_bytes: int, words: bool):
         for number, (doc_ids, positions, slots) in enumerate(chunks(batches)):
             chunk = (task << 24) + number
             bucket = np.fromiter((zlib.crc32(word) % buckets for word in slots), np.uint32, len(slots))
-            if words:
-                by_bucket = defaultdict(list)
-                for word, b in zip(slots, bucket.tolist()):
-                    by_bucket[b].append(word)
-                yield _blocks((chunk, b, _pack(b"\n".join(found))) for b, found in by_bucket.items())
-            else:
-                yield _blocks([(chunk, DOCUMENTS, _packed_documents(doc_ids, positions)),
-                               (chunk, WORD_BUCKETS, _pack(bucket.tobytes()))])
+            by_bucket = defaultdict(list)
+            for word, b in zip(slots, bucket.tolist()):
+                by_bucket[b].append(word)
+            yield _blocks([(chunk, DOCUMENTS, _packed_documents(doc_ids, positions)),
+                           (chunk, WORD_BUCKETS, _pack(bucket.tobytes())),
+                           *((chunk, b, _pack(b"\n".join(found))) for b, found in by_bucket.items())])
 
     return split
 
@@ -108,10 +104,13 @@ def _joiner(tokenizer_file: str):
         pieces = np.array(_pieces(tokenizer_file), object)
         documents = word_buckets = None
         lengths, ids = [], []
-        waiting = -1
+        current, waiting = None, 0
         for batch in batches:
-            for _, bucket, content in zip(*(c.to_pylist() for c in batch.columns)):
+            for chunk, bucket, content in zip(*(c.to_pylist() for c in batch.columns)):
+                if (chunk != current) != (bucket == DOCUMENTS) or chunk != current and waiting:
+                    raise ValueError(f"chunk {current} lacks {waiting} blocks of word ids before block {bucket} of chunk {chunk}")
                 if bucket == DOCUMENTS:
+                    current, waiting = chunk, -1
                     documents, lengths, ids = content, [], []
                     continue
                 if bucket == WORD_BUCKETS:
@@ -125,6 +124,8 @@ def _joiner(tokenizer_file: str):
                     waiting -= 1
                 if waiting == 0:
                     yield from _joined(documents, word_buckets, lengths, ids, pieces)
+        if waiting:
+            raise ValueError(f"chunk {current} lacks {waiting} blocks of word ids")
 
     return join
 
