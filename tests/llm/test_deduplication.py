@@ -10,6 +10,8 @@ from tripstats.llm import near_duplicates, repeated_passages
 from tripstats.llm.components import connected_components
 from tripstats.llm.suffix_sorting import common_prefix, deep_shallow_sort
 
+from .conftest import prose
+
 
 def removed_spans(texts: dict[int, str | None], length: int) -> dict[int, list[tuple[int, int]]]:
     seen, result = set(), {}
@@ -66,6 +68,13 @@ def test_passages_equal_brute_force(odd_documents, monkeypatch, common):
             assert row.carried.chunk == "src"
 
 
+def test_two_texts_under_one_id_keep_their_own_spans(spark):
+    shared, first, second = prose(6, 40), prose(7, 60), prose(8, 50)
+    texts = [(1, shared), (2, first + "#" + shared), (2, "!" + shared + "?" + second), (2, first + "#" + shared)]
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(bytes(row.kept).decode() for row in rows) == sorted([shared, first + "#", first + "#", "!?" + second])
+
+
 def test_near_duplicates_equal_brute_force(odd_documents, spark, small_dir):
     given = spark.read.parquet(f"{small_dir}/documents.parquet")
     for documents in (odd_documents, given):

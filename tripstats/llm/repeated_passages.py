@@ -34,8 +34,8 @@ COMMON = 2000
 CHUNK_BYTES = 4_000_000
 KEYS = "chunk long, range long, keys binary, counts binary"
 REPEATED = "chunk long, keys binary, common binary"
-CONTEXTS = "key long, doc_id long, at long, before int, context binary, span int"
-SPANS = "doc_id long, start long, stop long"
+CONTEXTS = "key long, doc_id long, version long, at long, before int, context binary, span int"
+SPANS = "doc_id long, version long, start long, stop long"
 CLEANED = "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, stop: long>>"
 
 
@@ -45,26 +45,27 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, carry:
     The columns named in ``carry`` come back unchanged in a struct ``carried``.
 
     Matches never cross documents; "earlier" is by doc_id, then by place. A null text counts
-    as empty. Rows without doc_id keep all their bytes and take no part; rows that repeat a
-    doc_id are taken for one document.
+    as empty. Rows without doc_id keep all their bytes and take no part. Rows with equal doc_id
+    and text are taken for one document; other texts under the same doc_id are documents of
+    their own, in the order of their hashes.
     """
     spark = documents.sparkSession
     split_bytes = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.files.maxPartitionBytes")))
     chunks = documents.rdd.getNumPartitions() * max(1, split_bytes // CHUNK_BYTES)
     ranges = max(1, chunks // 16)
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks))
+    chunk = F.pmod(F.xxhash64("doc_id", "version"), F.lit(chunks))
     texts = (documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                               F.struct(F.lit(True).alias("_"), *carry).alias("carried"))
-             .withColumn("chunk", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(chunks))).otherwise(chunk))
-             .select("chunk", "doc_id", "text", "carried"))
+             .withColumn("version", F.xxhash64("text")).withColumn("chunk", chunk)
+             .select("chunk", "doc_id", "version", "text", "carried"))
 
     keys = texts.groupBy("chunk").applyInArrow(_sample_counter(length, ranges), KEYS)
     repeated = keys.groupBy("range").applyInArrow(_find_repeated, REPEATED)
     contexts = (texts.groupBy("chunk").cogroup(repeated.groupBy("chunk"))
                 .applyInArrow(_context_cutter(length), CONTEXTS))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spans = (contexts.repartition(tasks, "key").sortWithinPartitions("key", "doc_id", "at")
+    spans = (contexts.repartition(tasks, "key").sortWithinPartitions("key", "doc_id", "version", "at")
              .mapInArrow(_span_finder(length), SPANS).withColumn("chunk", chunk))
     schema = StructType.fromDDL(CLEANED).add("carried", texts.schema["carried"].dataType)
     return texts.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(_cut, schema)
@@ -157,27 +158,28 @@ def _context_cutter(length: int):
     """Contexts of repeated samples; rows without context are spans known to repeat."""
 
     def cut(texts: pa.Table, repeated: pa.Table) -> pa.Table:
-        texts = texts.filter(texts["doc_id"].is_valid()).sort_by("doc_id")
+        texts = texts.filter(texts["doc_id"].is_valid()).sort_by([("doc_id", "ascending"), ("version", "ascending")])
         keys = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in repeated["keys"].to_pylist())])
         common = np.concatenate([np.empty(0, bool), *(np.frombuffer(x, bool) for x in repeated["common"].to_pylist())])
         order = np.argsort(keys)
         keys, common = keys[order], common[order]
-        doc_ids = texts["doc_id"].to_numpy()
-        texts = texts.filter(pa.array(np.append(True, doc_ids[1:] != doc_ids[:-1])[:len(doc_ids)]))
-        doc_ids = texts["doc_id"].to_pylist()
+        doc_ids, versions = texts["doc_id"].to_numpy(), texts["version"].to_numpy()
+        new = (doc_ids[1:] != doc_ids[:-1]) | (versions[1:] != versions[:-1])
+        texts = texts.filter(pa.array(np.append(True, new)[:len(doc_ids)]))
+        documents = list(zip(texts["doc_id"].to_pylist(), texts["version"].to_pylist()))
         rows: list[tuple] = []
         seen: set[tuple[bytes, int]] = set()
-        settled: dict[int, list[list[int]]] = {}
+        settled: dict[tuple[int, int], list[list[int]]] = {}
         if len(keys):
             for samples in _samples(text_bytes(texts["text"]), length):
-                rows.extend(_contexts(samples, keys, common, doc_ids, length, seen, settled))
-        rows.extend((doc_id, doc_id, a, 0, None, b - a) for doc_id, spans in settled.items() for a, b in spans)
-        return _table(CONTEXTS, zip(*rows) if rows else [[]] * 6)
+                rows.extend(_contexts(samples, keys, common, documents, length, seen, settled))
+        rows.extend((doc_id, doc_id, version, a, 0, None, b - a) for (doc_id, version), spans in settled.items() for a, b in spans)
+        return _table(CONTEXTS, zip(*rows) if rows else [[]] * 7)
 
     return cut
 
 
-def _contexts(samples, keys, common, doc_ids, length, seen, settled):
+def _contexts(samples, keys, common, documents, length, seen, settled):
     """Yields contexts that are new to the chunk; spans of others go to ``settled``, joined."""
     number, origin, place, first, last, hashes, content, prefix = samples
     found = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
@@ -196,14 +198,14 @@ def _contexts(samples, keys, common, doc_ids, length, seen, settled):
         for text, where, before, a, b, k in zip(*(c.tolist() for c in columns)):
             context = raw[a:b]
             if (context, before) in seen:
-                spans, begin = settled.setdefault(doc_ids[text], []), where - before
+                spans, begin = settled.setdefault(documents[text], []), where - before
                 if spans and spans[-1][0] <= begin <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], begin + b - a)
                 else:
                     spans.append([begin, begin + b - a])
             else:
                 seen.add((context, before))
-                yield k, doc_ids[text], where, before, context, b - a
+                yield k, *documents[text], where, before, context, b - a
 
 
 def _span_finder(length: int, most: int = 100_000):
@@ -212,7 +214,7 @@ def _span_finder(length: int, most: int = 100_000):
         group, waiting, key = [], [], None
         for batch in batches:
             spans = []
-            for k, doc_id, at, before, context, span in zip(*(c.to_pylist() for c in batch.columns)):
+            for k, doc_id, version, at, before, context, span in zip(*(c.to_pylist() for c in batch.columns)):
                 if k != key:
                     if len(group) > 1:
                         waiting.extend(group)
@@ -221,11 +223,11 @@ def _span_finder(length: int, most: int = 100_000):
                             waiting = []
                     seen, group, key = {}, [], k
                 if context is None or (context, before) in seen:
-                    spans.append((doc_id, at - before, at - before + span))
+                    spans.append((doc_id, version, at - before, at - before + span))
                 else:
                     seen[context, before] = None
-                    group.append((doc_id, at, before, context))
-            yield _table(SPANS, zip(*spans) if spans else [[]] * 3).combine_chunks().to_batches()[0] if spans else _no_spans()
+                    group.append(((doc_id, version), at, before, context))
+            yield _table(SPANS, zip(*spans)).combine_chunks().to_batches()[0] if spans else _no_spans()
         if len(group) > 1:
             waiting.extend(group)
         if waiting and (spans := _shared_spans(waiting, length)):
@@ -265,19 +267,19 @@ def _shared_spans(items: list[tuple], length: int) -> list[tuple]:
         inside = a + distance < len(items)
         a, right = a[inside], right[inside]
         right = np.minimum(right, shared[a + distance])
-    return [(items[i][0], items[i][1] - most_left[i], items[i][1] + most_right[i]) for i in np.flatnonzero(most_right).tolist()]
+    return [(*items[i][0], items[i][1] - most_left[i], items[i][1] + most_right[i]) for i in np.flatnonzero(most_right).tolist()]
 
 
 def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     """Each document without its spans, which may overlap or touch."""
-    by_document: dict[int, list[tuple[int, int]]] = {}
-    for doc_id, start, stop in zip(*(spans[name].to_pylist() for name in ("doc_id", "start", "stop"))):
-        by_document.setdefault(doc_id, []).append((start, stop))
+    by_document: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for doc_id, version, start, stop in zip(*(spans[name].to_pylist() for name in ("doc_id", "version", "start", "stop"))):
+        by_document.setdefault((doc_id, version), []).append((start, stop))
     rows = []
-    for doc_id, content in zip(texts["doc_id"].to_pylist(), text_bytes(texts["text"])):
+    for doc_id, version, content in zip(texts["doc_id"].to_pylist(), texts["version"].to_pylist(), text_bytes(texts["text"])):
         content = content.tobytes()
         merged: list[list[int]] = []
-        for start, stop in sorted(by_document.get(doc_id, [])):
+        for start, stop in sorted(by_document.get((doc_id, version), [])):
             if merged and start <= merged[-1][1]:
                 merged[-1][1] = max(merged[-1][1], stop)
             else:
@@ -299,7 +301,7 @@ def _table(schema: str, columns) -> pa.Table:
 
 
 def _no_spans() -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=["doc_id", "start", "stop"])
+    return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names=["doc_id", "version", "start", "stop"])
 
 
 def _one(table: pa.Table, name: str):
