@@ -27,21 +27,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    dropped = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest doc_id.
+
+    Rows are compared under numbers of their own, so that repeated rows and rows without
+    doc_id count as copies too. The numbers are saved, as another read could deal them anew.
+    """
+    numbered = saved(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number")
+    first = (groups.select(F.col("doc_id").alias("row_number"), "component_id")
+             .join(numbered.select("row_number", "doc_id"), "row_number")
+             .groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number")))
+    return numbered.join(first, "row_number", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds.
 
     Characters that a cut leaves incomplete go too; n_chars is counted anew. Documents of
-    which nothing is left are dropped.
+    which nothing is left are dropped. Documents without doc_id come after all others.
     """
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cleaned = repeated_passages.remove_repeated_passages(docs, carry=others)
+    late = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
+    searched = docs.select(F.coalesce("doc_id", late).alias("doc_id"), "text", others.alias("others"))
+    cleaned = repeated_passages.remove_repeated_passages(searched, carry=("others",))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    texts = cleaned.where("n_bytes = 0 or length(kept) > 0").select("doc_id", whole.alias("text"), "carried.*")
+    texts = cleaned.where("n_bytes = 0 or length(kept) > 0").select(whole.alias("text"), "carried.others.*")
     return texts.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
