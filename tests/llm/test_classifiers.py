@@ -45,6 +45,16 @@ def test_code_switched_text_is_shared_between_languages(spark, given):
     assert shares["de"] > 0.25 and shares["en"] > 0.25
 
 
+@pytest.mark.parametrize("unlearnt", ["en", "fr"])
+def test_texts_in_an_unlearnt_language_go(given, unlearnt):
+    documents = given[0].where("length(text) > 200")
+    training = documents.where(f"lang <> '{unlearnt}' and doc_id % 4 > 0")
+    kept = language_id.in_known_language(documents.where("doc_id % 4 = 0"), language_id.fit_language_model(training))
+    before, after = (dict(frame.groupBy("lang").count().collect()) for frame in (documents.where("doc_id % 4 = 0"), kept))
+    assert after.pop(unlearnt, 0) <= 0.05 * before.pop(unlearnt)
+    assert sum(after.values()) >= 0.99 * sum(before.values())
+
+
 def test_odd_documents_are_all_scored(odd_documents, given):
     n = odd_documents.count()
     language = language_id.identify_languages(odd_documents, language_id.fit_language_model(given[0])).collect()

@@ -5,13 +5,16 @@ ends, which makes them affixes there, and the word itself if training met it oft
 transitions keep neighbours in one language unless the words say otherwise, so texts that
 switch languages are labelled piece by piece. Forward-backward gives each word's posterior;
 a document's language is the one with the largest mean.
+
+Posteriors only compare the learnt languages, so they say nothing of text in another one. That
+shows in its words: few of them are made of letter sequences that training saw.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ SEQUENCE = 32
 SLOTS = 1 << 15
 GRAMS = (2, 3, 4)
 STEPS = 40
+LETTERS = 4
 UNDETERMINED = "und"
 LANGUAGES = "doc_id long, lang_pred string, score double, shares map<string, double>"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -60,6 +64,8 @@ class LanguageModel:
     lexicon: set[str]
     weights: np.ndarray
     transitions: np.ndarray
+    sequences: set[str] = field(default_factory=set)
+    least_familiar: np.ndarray | None = None
 
     def potentials(self, words: list[str]) -> np.ndarray:
         """exp of each word's score for each language, relative to its best."""
@@ -68,6 +74,42 @@ class LanguageModel:
         return np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-12
 
 
+def letter_sequences(word: str) -> list[str]:
+    marked = f"\1{word}\2"
+    return [marked[i: i + LETTERS] for i in range(max(1, len(marked) - LETTERS + 1))]
+
+
+def familiar_words(words, sequences: set[str]) -> np.ndarray:
+    """For each word, whether all its letter sequences are among ``sequences``."""
+    return np.array([sequences.issuperset(letter_sequences(word)) for word in words], bool)
+
+
+def familiarity(familiar: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share of familiar words in each stretch of up to SEQUENCE words, and the stretches' sizes.
+
+    ``familiar`` holds the words of texts of the given ``sizes``, none of them 0. Five familiar
+    words are added to each stretch, so that a name or two do not decide over a short one.
+    """
+    place = np.arange(len(familiar)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = np.flatnonzero(place % SEQUENCE == 0)
+    lengths = np.diff(np.append(first, len(familiar)))
+    return (np.add.reduceat(familiar.astype(int), first) + 5) / (lengths + 5), lengths
+
+
+def _least_familiar(texts: list[tuple[str, list[str]]], languages: list[str]) -> np.ndarray:
+    """For each language four fifths of the familiarity that 99% of its stretches reach.
+
+    Each half of the texts is held against the letter sequences of the other half.
+    """
+    found: dict[str, list[np.ndarray]] = {language: [np.zeros(0)] for language in languages}
+    for half in (0, 1):
+        seen = {s for word in {w for _, words in texts[1 - half::2] for w in words} for s in letter_sequences(word)}
+        for language, words in texts[half::2]:
+            if words:
+                found[language].append(familiarity(familiar_words(words, seen), np.array([len(words)]))[0])
+    return np.array([0.8 * np.quantile(np.concatenate(found[language]), 0.01) for language in languages])
+
+
 def posteriors(steps: list[np.ndarray], transitions: np.ndarray) -> list[np.ndarray]:
     """Label posteriors by forward-backward; ``steps[t]`` holds the potentials of the t-th
     word of all sequences that have one, longest sequences first."""
@@ -100,9 +142,11 @@ def fit_language_model(documents: DataFrame, per_language: int = DOCUMENTS_PER_L
     random = np.random.default_rng(11)
     counts: Counter[str] = Counter()
     pieces: list[tuple[str, list[str]]] = []
+    texts: list[tuple[str, list[str]]] = []
     for _, text, lang in rows:
         words = words_of(text)
         counts.update(set(words))
+        texts.append((lang, words))
         start = int(random.integers(0, max(1, len(words) - WORDS_PER_DOCUMENT)))
         words = words[start: start + WORDS_PER_DOCUMENT]
         while words:
@@ -119,7 +163,10 @@ def fit_language_model(documents: DataFrame, per_language: int = DOCUMENTS_PER_L
         words, labels = words * 2, np.tile(labels, 2)
     usable = len(words) // SEQUENCE * SEQUENCE
     lexicon = {word for word, n in counts.items() if n >= 5}
-    return _train(languages, lexicon, words[:usable], labels[:usable])
+    model = _train(languages, lexicon, words[:usable], labels[:usable])
+    model.sequences = {s for word in counts for s in letter_sequences(word)}
+    model.least_familiar = _least_familiar([x for x in texts if x[0] in languages], languages)
+    return model
 
 
 def _train(languages: list[str], lexicon: set[str], words: list[str], labels: np.ndarray) -> LanguageModel:
@@ -184,19 +231,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 def in_known_language(documents: DataFrame, model: LanguageModel | None, least_share: float = 0.3) -> DataFrame:
     """The documents of which one learnt language has at least this share, with all their columns.
 
-    Texts without a letter go; without a model, all texts do.
+    Stretches with fewer familiar words than labelled texts of a language have do not count
+    for it. Texts without a letter go; without a model, all texts do.
     """
     text = documents.columns.index("text")
 
     def keep(batches):
         for batch in batches:
-            for part, shares in _shares(batch, text, model):
+            for part, shares in _shares(batch, text, model, familiar_only=True):
                 yield part.filter(pa.array(shares.max(axis=1) >= least_share))
 
     return documents.mapInArrow(keep, documents.schema)
 
 
-def _shares(batch: pa.RecordBatch, text: int, model: LanguageModel | None, most_words: int = 2_000_000):
+def _shares(batch: pa.RecordBatch, text: int, model: LanguageModel | None, familiar_only: bool = False, most_words: int = 2_000_000):
     """Parts of a batch with each language's share of every text; all 0 where it has no word."""
     documents, known, held, start = [], {}, 0, 0
     for number, content in enumerate(batch.column(text), 1):
@@ -204,11 +252,12 @@ def _shares(batch: pa.RecordBatch, text: int, model: LanguageModel | None, most_
         documents.append(np.array(found, np.int32))
         held += len(found)
         if held > most_words or number == batch.num_rows:
-            yield batch.slice(start, number - start), _document_shares(documents, known, model)
+            yield batch.slice(start, number - start), _document_shares(documents, known, model, familiar_only)
             documents, known, held, start = [], {}, 0, number
 
 
-def _document_shares(documents: list[np.ndarray], known: dict[str, int], model: LanguageModel | None) -> np.ndarray:
+def _document_shares(documents: list[np.ndarray], known: dict[str, int], model: LanguageModel | None,
+                     familiar_only: bool) -> np.ndarray:
     sizes = np.array([len(found) for found in documents])
     order = np.argsort(-sizes, kind="stable")
     order = order[sizes[order] > 0]
@@ -219,8 +268,11 @@ def _document_shares(documents: list[np.ndarray], known: dict[str, int], model:
         longer = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
         steps = [potentials[flat[starts[:n] + t]] for t, n in enumerate(longer.tolist())]
         sums = np.zeros((len(order), len(model.languages)))
-        for found in posteriors(steps, model.transitions):
-            sums[:len(found)] += found
+        if familiar_only:
+            familiar, lengths = familiarity(familiar_words(known, model.sequences)[flat], sizes[order])
+            counts = np.repeat(familiar[:, None] >= model.least_familiar, lengths, axis=0)
+        for t, found in enumerate(posteriors(steps, model.transitions)):
+            sums[:len(found)] += found * counts[starts[:len(found)] + t] if familiar_only else found
         shares[order] = sums / sizes[order, None]
     return shares
 
