@@ -5,6 +5,8 @@ import pytest
 
 from tripstats.llm import language_id, quality, toxicity
 
+from .conftest import prose
+
 
 @pytest.fixture(scope="module")
 def given(spark, medium_dir):
@@ -74,6 +76,13 @@ def test_without_labels_or_documents(odd_documents, given):
     assert toxicity.score_toxicity(odd_documents.limit(0), None).count() == 0
 
 
+def test_quality_is_learnt_from_long_texts_too(spark):
+    texts = [(i, prose(i, 8000) if i % 2 else "$$ 0x7F;; {} " * 3000, i % 2) for i in range(8)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    scores = quality.score_quality(documents, quality.fit_quality(documents.drop("quality"), documents.drop("text"))).collect()
+    assert all((row.score > 0.5) == (row.doc_id % 2 == 1) for row in scores)
+
+
 def test_long_texts_score_the_same_in_parts(given):
     model = quality.fit_quality(*given)
     text = np.frombuffer((given[0].first().text * 20).encode(), np.uint8)

@@ -124,17 +124,18 @@ def train_quality(texts: list[np.ndarray], good: np.ndarray) -> QualityModel:
 def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> QualityModel | None:
     """Learn from ``labels`` (doc_id, quality 0/1).
 
-    About ``per_class`` documents of each class are used, of at most ``LONGEST_EXAMPLE``
-    bytes each; scoring has no such limits. Without labelled documents there is no model.
+    About ``per_class`` documents of each class are used, and of longer ones a random stretch
+    of ``LONGEST_EXAMPLE`` bytes; scoring has no such limits. Without labelled documents there is no model.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality in (0, 1)")
     chosen = stable_sample(labels, "doc_id", "quality", per_class)
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= LONGEST_EXAMPLE)
-                  .select("doc_id", "text", "quality").collect())
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    places = F.greatest(F.octet_length("text") - LONGEST_EXAMPLE, F.lit(0)) + 1
+    stretch = F.substring("text", F.pmod(F.hash("doc_id"), places) + 1, F.lit(LONGEST_EXAMPLE))
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", stretch.alias("text"), "quality").collect())
     if not rows:
         return None
-    return train_quality([np.frombuffer(row.text.encode(), np.uint8) for row in rows], np.array([row.quality for row in rows]))
+    return train_quality([np.frombuffer(row.text, np.uint8) for row in rows], np.array([row.quality for row in rows]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
