@@ -49,10 +49,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     late = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
     others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
-    searched = docs.select(F.coalesce("doc_id", late).alias("doc_id"), "text", others.alias("others"))
-    cleaned = repeated_passages.remove_repeated_passages(searched, carry=("others",))
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    texts = cleaned.where("n_bytes = 0 or length(kept) > 0").select(whole.alias("text"), "carried.others.*")
+    searched = docs.select(F.coalesce("doc_id", late).alias("doc_id"), "text", others.alias("others"), F.col("text").isNull().alias("no_text"))
+    cleaned = repeated_passages.remove_repeated_passages(searched, carry=("others", "no_text"), whole_characters=True)
+    text = F.when(~F.col("carried.no_text"), F.col("kept").cast("string"))
+    texts = cleaned.where("n_bytes = 0 or length(kept) > 0").select(text.alias("text"), "carried.others.*")
     return texts.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -26,3 +26,11 @@ def test_passages_are_cut_from_documents_without_id(spark):
     found = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
     assert sorted((row.text, row.doc_id, row.n_chars, row.source) for row in found) == sorted(
         [(own + "#", None, len(own) + 1, "src"), (shared, 3, len(shared), "src")])
+
+
+def test_only_characters_at_the_edges_of_cuts_go(spark):
+    """Made-up damaged text: replacement characters that were there before stay."""
+    shared, own = prose(6, 50), prose(7, 50)
+    docs = documents(spark, [(1, shared + "é"), (2, shared + "è\ufffd" + own), (3, "a\ufffdb")])
+    found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: shared + "é", 2: "\ufffd" + own, 3: "a\ufffdb"}

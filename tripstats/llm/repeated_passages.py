@@ -39,10 +39,12 @@ SPANS = "doc_id long, version long, start long, stop long"
 CLEANED = "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, stop: long>>"
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = (),
+                             whole_characters: bool = False) -> DataFrame:
     """Per document its size, the bytes kept and the spans removed (maximal, in order).
 
-    The columns named in ``carry`` come back unchanged in a struct ``carried``.
+    The columns named in ``carry`` come back unchanged in a struct ``carried``. With
+    ``whole_characters``, spans also take the rest of a character that they cover in part.
 
     Matches never cross documents; "earlier" is by doc_id, then by place. A null text counts
     as empty. Rows without doc_id keep all their bytes and take no part. Rows with equal doc_id
@@ -68,7 +70,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, carry:
     spans = (contexts.repartition(tasks, "key").sortWithinPartitions("key", "doc_id", "version", "at")
              .mapInArrow(_span_finder(length), SPANS).withColumn("chunk", chunk))
     schema = StructType.fromDDL(CLEANED).add("carried", texts.schema["carried"].dataType)
-    return texts.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(_cut, schema)
+    return texts.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(_cutter(whole_characters), schema)
 
 
 def _samples(texts: list[np.ndarray], length: int, most_bytes: int = 1_000_000):
@@ -270,7 +272,11 @@ def _shared_spans(items: list[tuple], length: int) -> list[tuple]:
     return [(*items[i][0], items[i][1] - most_left[i], items[i][1] + most_right[i]) for i in np.flatnonzero(most_right).tolist()]
 
 
-def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
+def _cutter(whole_characters: bool):
+    return lambda texts, spans: _cut(texts, spans, whole_characters)
+
+
+def _cut(texts: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
     """Each document without its spans, which may overlap or touch."""
     by_document: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for doc_id, version, start, stop in zip(*(spans[name].to_pylist() for name in ("doc_id", "version", "start", "stop"))):
@@ -280,6 +286,10 @@ def _cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
         content = content.tobytes()
         merged: list[list[int]] = []
         for start, stop in sorted(by_document.get((doc_id, version), [])):
+            while whole_characters and start > 0 and content[start] & 0xC0 == 0x80:
+                start -= 1
+            while whole_characters and stop < len(content) and content[stop] & 0xC0 == 0x80:
+                stop += 1
             if merged and start <= merged[-1][1]:
                 merged[-1][1] = max(merged[-1][1], stop)
             else:
