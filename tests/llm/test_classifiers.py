@@ -1,5 +1,8 @@
 """Held-out accuracy on labelled documents, exact neighbours, and odd inputs."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -31,12 +34,50 @@ def test_language(spark, medium_dir, given):
     assert (rows.lang_pred == rows.lang).mean() > 0.98
 
 
-def test_neighbours_are_exact(given):
+def test_toxicity_neighbours_and_votes_equal_brute_force(spark, given):
+    """Against plain loops over all words of all examples."""
+    model = toxicity.fit_toxicity(*given)
+    texts = [row.text for row in given[0].orderBy("doc_id").limit(150).collect()] + [None, "", "zzz unheard", "word " * 30_000]
+    frequency, n = Counter(), 0
+    for row in given[0].select("text").collect():
+        frequency.update(set(toxicity.word_counts(row.text)))
+        n += 1
+    labels = {row.doc_id: row.toxic for row in given[1].collect()}
+    examples = {row.doc_id: toxicity.word_counts(row.text) for row in given[0].collect() if labels.get(row.doc_id) is not None}
+    assert sorted(examples) == model.ids.tolist()
+    size = Counter(labels[i] for i in examples)
+    held = {c: Counter(w for i, found in examples.items() if labels[i] == c for w in found) for c in (0, 1)}
+
+    def weight(word, count):
+        a, b = held[1][word], held[0][word]
+        known, others = a + b > 0, size[0] + size[1] - a - b
+        gap = max(0, a * size[0] - b * size[1])
+        chi = (size[0] + size[1]) * gap**2 / max(1, (a + b) * others * size[0] * size[1])
+        return (1 + math.log(count)) * (math.log((1 + n) / (1 + frequency[word] * known)) + 1) * math.sqrt(1 + chi)
+
+    def unit(found):
+        vector = {w: weight(w, c) for w, c in found.items()}
+        length = math.sqrt(sum(x * x for x in vector.values())) or 1
+        return {w: x / length for w, x in vector.items()}
+
+    vectors = {i: unit(found) for i, found in examples.items()}
+    place, cosine = model.index_of_examples().nearest(model.vectors([toxicity.word_counts(t) for t in texts]))
+    for text, places, cosines in zip(texts, place, cosine):
+        query = unit(toxicity.word_counts(text))
+        best = sorted((-round(sum(x * v.get(w, 0) for w, x in query.items()), 10), i) for i, v in vectors.items())[:toxicity.NEIGHBOURS]
+        assert np.allclose([-s for s, _ in best], cosines, atol=1e-9)
+        assert {i for s, i in best if -s > cosines[-1] + 1e-9} <= {int(model.ids[p]) for p in places}
+    scores = model.votes(place, cosine)
+    for score, places, cosines in zip(scores, place, cosine):
+        votes = [(model.shares[p] / (1.02 - c), model.toxic[p]) for p, c in zip(places, cosines) if c > 0]
+        assert math.isclose(score, (sum(v for v, t in votes if t) + model.base_rate) / (sum(v for v, _ in votes) + 1))
+
+
+def test_blocks_of_examples_are_skipped(given):
     model = toxicity.fit_toxicity(*given)
-    place, cosine = model.nearest(model.examples)
-    all_cosines = np.round(model.examples @ model.examples.T, 12)
-    order = np.argsort(-all_cosines, axis=1, kind="stable")[:, :toxicity.NEIGHBOURS]
-    assert (order == place).all() and np.allclose(np.take_along_axis(all_cosines, order, 1), cosine)
+    index = model.index_of_examples()
+    index.nearest(model.examples)
+    assert len(index.blocks) > 2 and index.visits < 0.9 * len(index.blocks) * index.n
 
 
 def test_code_switched_text_is_shared_between_languages(spark, given):

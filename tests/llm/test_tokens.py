@@ -51,9 +51,16 @@ def test_rows_may_come_in_another_order_on_every_read(spark):
 
 
 def test_a_chunk_without_all_its_words_is_an_error():
-    split = word_table_bpe._blocks([(0, word_table_bpe.DOCUMENTS, b""), (0, word_table_bpe.WORD_BUCKETS, word_table_bpe._pack(bytes(4)))])
-    with pytest.raises(ValueError, match="chunk 0 lacks 1 "):
-        list(word_table_bpe._joiner(default_tokenizer("word_bpe_49k.json"))([split]))
+    rows = [(0, word_table_bpe.DOCUMENTS, b""), (0, word_table_bpe.SIZES, word_table_bpe._pack(np.array([0, 1], np.uint32)))]
+    documents, none = (pa.Table.from_batches([word_table_bpe._blocks(rows)[:n]]) for n in (2, 0))
+    with pytest.raises(ValueError, match="chunk 0 has word ids of 0 buckets, not 1"):
+        word_table_bpe._joiner(default_tokenizer("word_bpe_49k.json"))(documents, none)
+
+
+def test_positions_are_not_shuffled(odd_documents):
+    encoded = word_table_bpe.encode_documents(odd_documents, default_tokenizer("word_bpe_49k.json"))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(chunk") == 1 and plan.count("Exchange") == 2
 
 
 def test_packing_places_every_token_once(odd_documents):

@@ -30,6 +30,20 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def saved_in_buckets(frame: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`saved`, with the files dealt by ``key``, so that joins on it need no shuffle.
+
+    Spark writes such files only as a table. Its name is dropped again at once; the files stay.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    frame.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    read = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return read
+
+
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """True for ids whose crc32, taken of the id as text, leaves ``fold`` modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string")) % folds == fold

@@ -1,16 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over word stems that mark toxic examples, plus one term that every
-word counts for, so that a long clean text with a chance hit stays near clean examples. The
-stems and the examples come from a bounded sample of labelled documents, document
-frequencies from the whole corpus. An inverted index over the examples is cut into blocks
-that know each term's largest weight; a block is skipped when these cannot beat the nearest
-examples found so far, which keeps the search exact.
+Texts are TF-IDF vectors over all their words. Words more frequent in toxic examples weigh more,
+by Pearson's chi-square. The examples are a bounded sample of labelled documents, document
+frequencies come from the whole corpus. An inverted index lists for each word the examples that
+hold it. It is cut into blocks of similar examples that know each word's largest weight; a block is
+skipped when these cannot beat the nearest examples found so far, which keeps the search exact.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -19,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstats.llm.centroid_clusters import hilbert_keys
 from tripstats.llm.corpus import held_out, read_table, stable_sample
 
 EXAMPLES_PER_CLASS = 2000
-MOST_TERMS = 200
-LEAST_CHI_SQUARE = 20
-STEM_BYTES = 6
 NEIGHBOURS = 9
 BLOCK = 64
+#: The words that most examples hold are multiplied as a table, the others through their postings.
+TABLE_WORDS = 256
+#: Texts that are compared at a time.
+SLICE = 500
 SCORES = "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
 _EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
@@ -34,55 +34,94 @@ _EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 
 
-def stems(text: str | None) -> list[bytes]:
-    return [word[:STEM_BYTES] for word in (text or "").encode().translate(_FOLD).split()]
-
-
-def marking_stems(toxic: list[set[bytes]], clean: list[set[bytes]]) -> list[bytes]:
-    """Stems more frequent in toxic examples, by Pearson's chi-square, strongest first."""
-    t, c = Counter(s for found in toxic for s in found), Counter(s for found in clean for s in found)
-    n, strength = len(toxic) + len(clean), {}
-    for stem, a in t.items():
-        b = c[stem]
-        gap = a * len(clean) - b * len(toxic)
-        if a > 1 and gap > 0 and a + b < n:
-            strength[stem] = n * gap**2 / ((a + b) * (n - a - b) * len(toxic) * max(1, len(clean)))
-    strong = sorted((s for s in strength if strength[s] >= LEAST_CHI_SQUARE), key=lambda s: (-strength[s], s))
-    return strong[:MOST_TERMS]
+def word_counts(text: str | None) -> Counter:
+    return Counter((text or "").encode().translate(_FOLD).split())
 
 
 @dataclass
-class ToxicityModel:
-    terms: dict[bytes, int]
-    idf: np.ndarray
-    examples: np.ndarray
-    ids: np.ndarray
-    toxic: np.ndarray
-    weights: np.ndarray
-    base_rate: float
-
-    def __post_init__(self):
-        order = np.lexsort((self.ids, *self.examples.T)) if len(self.ids) else np.arange(0)
-        for name in ("examples", "ids", "toxic", "weights"):
-            setattr(self, name, getattr(self, name)[order])
-        self.blocks = [(start, self.examples[start: start + BLOCK].T.copy()) for start in range(0, len(self.ids), BLOCK)]
-        self.most = np.stack([block.max(axis=1) for _, block in self.blocks], axis=1) if self.blocks else None
-
-    def nearest(self, queries: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """(example positions, cosines) of the k nearest by exact cosine, ties to the smaller position."""
-        n, k = len(queries), min(k, len(self.ids))
-        place, score = np.full((n, k), len(self.ids)), np.full((n, k), -1.0)
-        bound = queries @ self.most + 1e-9
+class Vectors:
+    """Sparse unit vectors: entry i is ``weight[i]`` of word ``word[i]`` in row ``row[i]``, rows rising."""
+
+    n: int
+    row: np.ndarray
+    word: np.ndarray
+    weight: np.ndarray
+
+    def rows(self, chosen: np.ndarray) -> Vectors:
+        """The chosen rows, which must rise, numbered anew."""
+        number = np.full(self.n, -1)
+        number[chosen] = np.arange(len(chosen))
+        row = number[self.row]
+        return Vectors(len(chosen), row[row >= 0], self.word[row >= 0], self.weight[row >= 0])
+
+    def split(self) -> tuple[np.ndarray, Vectors]:
+        """The most common words as a table, and the rest."""
+        common, table = self.word < TABLE_WORDS, np.zeros((self.n, TABLE_WORDS))
+        table[self.row[common], self.word[common]] = self.weight[common]
+        return table, Vectors(self.n, self.row[~common], self.word[~common], self.weight[~common])
+
+
+class Postings:
+    """For each word the members that hold it, with their weights."""
+
+    def __init__(self, word: np.ndarray, member: np.ndarray, weight: np.ndarray, members: int):
+        order = np.lexsort((member, word))
+        self.words, self.start = np.unique(word[order], return_index=True)
+        self.start = np.append(self.start, len(word))
+        self.member, self.weight, self.members = member[order], weight[order], members
+
+    def products(self, vectors: Vectors) -> np.ndarray:
+        """Inner product of every vector with every member."""
+        if not len(self.words):
+            return np.zeros((vectors.n, self.members))
+        at = np.minimum(np.searchsorted(self.words, vectors.word), len(self.words) - 1)
+        hit = self.words[at] == vectors.word
+        at, row, weight = at[hit], vectors.row[hit], vectors.weight[hit]
+        length = self.start[at + 1] - self.start[at]
+        places = np.arange(length.sum()) + np.repeat(self.start[at] - np.cumsum(length) + length, length)
+        return np.bincount(np.repeat(row, length) * self.members + self.member[places], np.repeat(weight, length) * self.weight[places],
+                           vectors.n * self.members).reshape(vectors.n, self.members)
+
+
+class ExampleIndex:
+    """Finds the examples with the largest cosines, exactly."""
+
+    def __init__(self, examples: Vectors):
+        table, rest = examples.split()
+        directions = np.linalg.svd(table - table.mean(axis=0), full_matrices=False)[2][:4].T
+        place = (table - table.mean(axis=0)) @ directions
+        cells = np.clip((place - place.min(axis=0)) / np.maximum(np.ptp(place, axis=0), 1e-9) * 64, 0, 63).astype(np.int64)
+        order = np.argsort(hilbert_keys(cells, 6), kind="stable")
+        self.n, self.blocks, most, bounds = examples.n, [], [], []
+        for start in range(0, examples.n, BLOCK):
+            members = np.sort(order[start: start + BLOCK])
+            own = rest.rows(members)
+            self.blocks.append((members, table[members].T, Postings(own.word, own.row, own.weight, len(members))))
+            most.append(table[members].max(axis=0))
+            word, back = np.unique(own.word, return_inverse=True)
+            largest = np.zeros(len(word))
+            np.maximum.at(largest, back, own.weight)
+            bounds.append((word, np.full(len(word), len(bounds)), largest))
+        self.most = np.array(most).T
+        self.bounds = Postings(*map(np.concatenate, zip(*bounds)), len(bounds))
+        self.visits = 0
+
+    def nearest(self, queries: Vectors, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """(numbers of the k nearest examples, cosines) of each query, ties to the smaller number."""
+        k = min(k, self.n)
+        place, score = np.full((queries.n, k), self.n), np.full((queries.n, k), -1.0)
+        table, rest = queries.split()
+        bound = table @ self.most + self.bounds.products(rest) + 1e-9
         best = bound.argmax(axis=1)
 
         def visit(number: int, rows: np.ndarray) -> None:
-            start, block = self.blocks[number]
-            held = np.flatnonzero(block.any(axis=1))
-            found = np.round(queries[np.ix_(rows, held)] @ block[held], 12)
-            places = np.concatenate([place[rows], np.broadcast_to(np.arange(start, start + found.shape[1]), found.shape)], axis=1)
+            members, common, postings = self.blocks[number]
+            found = np.round(table[rows] @ common + postings.products(rest.rows(rows)), 12)
+            places = np.concatenate([place[rows], np.broadcast_to(members, found.shape)], axis=1)
             scores = np.concatenate([score[rows], found], axis=1)
             order = np.lexsort((places, -scores), axis=1)[:, :k]
             place[rows], score[rows] = np.take_along_axis(places, order, 1), np.take_along_axis(scores, order, 1)
+            self.visits += len(rows)
 
         for number in np.unique(best).tolist():
             visit(number, np.flatnonzero(best == number))
@@ -92,75 +131,124 @@ class ToxicityModel:
                 visit(number, rows)
         return place, score
 
+
+@dataclass
+class ToxicityModel:
+    """``words`` and their weights; the examples' ids, classes and vectors; the share of toxic labels."""
+
+    words: list[bytes]
+    weights: np.ndarray
+    unseen: float
+    ids: np.ndarray
+    toxic: np.ndarray
+    shares: np.ndarray
+    base_rate: float
+    examples: Vectors | None = None
+
+    def __post_init__(self):
+        self.number = self.index = None
+
+    def vectors(self, counts: list[Counter]) -> Vectors:
+        """Unit TF-IDF vectors with logarithmic counts. Words that no example holds add to the length only."""
+        self.number = self.number or {word: i for i, word in enumerate(self.words)}
+        word = np.array([self.number.get(w, -1) for found in counts for w in found], np.int64)
+        weight = np.log(np.array([n for found in counts for n in found.values()], float)) + 1
+        row = np.repeat(np.arange(len(counts)), [len(found) for found in counts])
+        weight *= np.where(word >= 0, self.weights[word], self.unseen)
+        length = np.sqrt(np.bincount(row, weight**2, len(counts)))
+        known = word >= 0
+        return Vectors(len(counts), row[known], word[known], (weight / length[row])[known])
+
     def votes(self, place: np.ndarray, cosine: np.ndarray) -> np.ndarray:
-        """Share of toxic votes, each weighted by nearness, with one vote at the base rate."""
-        weight = self.weights[place] / (1.02 - cosine)
+        """Share of toxic votes, each weighted by nearness, with one vote at the base rate.
+
+        Examples without a common word have no vote.
+        """
+        weight = np.where(cosine > 0, self.shares[place] / (1.02 - cosine), 0)
         return ((weight * self.toxic[place]).sum(axis=1) + self.base_rate) / (weight.sum(axis=1) + 1)
 
+    def index_of_examples(self) -> ExampleIndex:
+        """The index, built once in each process."""
+        self.index = self.index or ExampleIndex(self.examples)
+        return self.index
+
     def judge(self, texts) -> tuple[np.ndarray, list]:
         """Score of each text, and its three nearest examples as evidence."""
-        rows = vectors([stems(text.as_py()) for text in texts], self.terms, self.idf)
-        distinct, back = np.unique(np.round(rows, 12), axis=0, return_inverse=True)
-        place, cosine = self.nearest(distinct)
-        top = [[{"doc_id": int(self.ids[p]), "cosine": float(c), "toxic": int(self.toxic[p])} for p, c in zip(ps, cs)]
-               for ps, cs in zip(place[:, :3], cosine[:, :3])]
-        return np.clip(self.votes(place, cosine), 0, 1)[back], [top[i] for i in back.tolist()]
-
-
-def vectors(texts: list[list[bytes]], terms: dict[bytes, int], idf: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors with logarithmic counts; the last term counts all words."""
-    rows = np.zeros((len(texts), len(terms) + 1))
-    for row, found in zip(rows, texts):
-        for stem, count in Counter(s for s in found if s in terms).items():
-            row[terms[stem]] = 1 + math.log(count)
-        row[-1] = 1 + math.log(max(1, len(found)))
-    rows *= idf
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        index, scores, evidence = self.index_of_examples(), [], []
+        for start in range(0, len(texts), SLICE):
+            place, cosine = index.nearest(self.vectors([word_counts(text.as_py()) for text in texts[start: start + SLICE]]))
+            scores.append(np.clip(self.votes(place, cosine), 0, 1))
+            evidence += [[{"doc_id": int(self.ids[p]), "cosine": float(c), "toxic": int(self.toxic[p])} for p, c in zip(ps, cs) if c > 0]
+                         for ps, cs in zip(place[:, :3], cosine[:, :3])]
+        return np.concatenate(scores), evidence
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel | None:
     """Learn from ``labels`` (doc_id, toxic 0/1); at most about ``per_class`` of each class are used.
 
-    Without a single labelled document there is no model.
+    The words of the examples reach the driver, their texts do not. Without a single labelled
+    document there is no model.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
     totals = {row[0]: row[1] for row in labels.groupBy("toxic").count().collect()}
     chosen = stable_sample(labels, "doc_id", "toxic", per_class)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
+
+    def counted(batches):
+        for batch in batches:
+            found = [word_counts(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([b" ".join(c) for c in found], pa.binary()),
+                                              pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))], names=["doc_id", "toxic", "words", "counts"])
+
+    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(counted, "doc_id long, toxic int, words binary, counts array<long>").collect()
     if not rows:
         return None
-    rows.sort()
-    found = [stems(row.text) for row in rows]
+    rows.sort(key=lambda row: (row.doc_id, row.toxic, bytes(row.words)))
+    counts = [Counter(dict(zip(bytes(row.words).split(), row.counts))) for row in rows]
     toxic = np.array([row.toxic for row in rows])
-    sets = [set(x) for x in found]
-    marking = marking_stems([s for s, t in zip(sets, toxic) if t], [s for s, t in zip(sets, toxic) if not t])
-    terms = {stem: i for i, stem in enumerate(marking)}
+    held = {c: Counter(word for found, t in zip(counts, toxic) if t == c for word in found) for c in (0, 1)}
+    words = sorted(held[0].keys() | held[1].keys(), key=lambda word: (-held[0][word] - held[1][word], word))
+    idf = _idf(texts, words)
+    weights = idf[:-1] * np.sqrt(1 + _chi_square(*(np.array([held[c][word] for word in words], float) for c in (1, 0)), (toxic == 1).sum(), (toxic == 0).sum()))
+    share = np.array([totals.get(c, 0) / max(1, (toxic == c).sum()) for c in (0, 1)])
+    model = ToxicityModel(words, np.append(weights, 0), idf[-1], np.array([row.doc_id for row in rows]), toxic,
+                          (share / share.max())[toxic], totals.get(1, 0) / sum(totals.values()))
+    model.examples = model.vectors(counts)
+    model.number = None
+    return model
+
+
+def _idf(texts: DataFrame, words: list[bytes]) -> np.ndarray:
+    """Inverse document frequencies of ``words`` in all texts; the last entry is that of a word in no text."""
 
     def frequencies(batches):
-        counts = np.zeros(len(terms) + 1, np.int64)
+        number = {word: i for i, word in enumerate(words)}
+        counts = np.zeros(len(words) + 1, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                here = {terms[s] for s in stems(text.as_py()) if s in terms}
-                counts[list(here)] += 1
-                counts[-1] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(counts)), pa.int32()), pa.array(counts)], names=["term", "n"])
-
-    frequency = np.zeros(len(terms) + 1)
-    for term, n in texts.select("text").mapInArrow(frequencies, "term int, n long").groupBy("term").agg(F.sum("n")).collect():
-        frequency[term] = n
-    idf = np.log((1 + frequency[-1]) / (1 + frequency)) + 1
-    sampled = {c: max(1, int((toxic == c).sum())) for c in (0, 1)}
-    share = np.array([totals.get(c, 0) / sampled[c] for c in (0, 1)])
-    weights = (share / share.max())[toxic]
-    return ToxicityModel(terms, idf, vectors(found, terms, idf), np.array([row.doc_id for row in rows]), toxic,
-                         weights, totals.get(1, 0) / sum(totals.values()))
+                counts[[number[word] for word in set((text.as_py() or "").encode().translate(_FOLD).split()) if word in number]] += 1
+            counts[-1] += batch.num_rows
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(counts[held])], names=["word", "n"])
+
+    summed = texts.select("text").mapInArrow(frequencies, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(words) + 1)
+    counts[summed["word"].to_numpy()] = summed["n"].to_numpy()
+    total, counts[-1] = counts[-1], 0
+    return np.log((1 + total) / (1 + counts)) + 1
+
+
+def _chi_square(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How strongly a word marks toxic examples; 0 for those more frequent in clean ones."""
+    gap = np.maximum(toxic * n_clean - clean * n_toxic, 0)
+    others = n_toxic + n_clean - toxic - clean
+    return (n_toxic + n_clean) * gap**2 / np.maximum((toxic + clean) * others * n_toxic * n_clean, 1)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """doc_id, score (0 to 1) and the three nearest labelled examples of every document.
 
-    Null and empty texts are compared like any other: they hold no marking stem. Repeated
+    Null and empty texts are near no example and get the share of toxic labels. Repeated
     rows and null ids are scored one by one. Without a model every score is 0.
     """
 

@@ -9,7 +9,8 @@ with the vocabulary's pieces, again once for each distinct word.
 Words and positions travel as packed arrays, one row for a chunk and word bucket: a corpus
 has nearly as many rare words as rows of any other kind, and a row for each would outweigh
 the texts. A chunk's words and positions refer to each other, so one pass over the texts makes
-both, and they are saved before either is used.
+both. They are saved before either is used, bucketed by chunk: the positions then stay where
+they are, and only words and their ids are shuffled.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.llm.corpus import default_tokenizer, read_table, saved
+from tripstats.llm.corpus import default_tokenizer, read_table, saved_in_buckets
 
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 6_000_000
+#: Words that a task encodes at a time.
+SLICE = 5000
 BLOCKS = "chunk long, bucket int, content binary"
 ENCODED = "doc_id long, ids binary, decoded string"
-#: Values of ``bucket`` for a chunk's documents and for the buckets of its distinct words.
-DOCUMENTS, WORD_BUCKETS = -2, -1
+#: Values of ``bucket`` for a chunk's documents, their words' numbers, and the size of each word bucket.
+DOCUMENTS, POSITIONS, SIZES = -3, -2, -1
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -41,14 +44,17 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, chunk_bytes: int
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = saved(texts.mapInArrow(_splitter(buckets, chunk_bytes), BLOCKS), "word-blocks")
-    ids = blocks.where("bucket >= 0").repartition(buckets, "bucket").mapInArrow(_word_encoder(tokenizer_file), BLOCKS)
-    together = blocks.where("bucket < 0").unionAll(ids).repartition("chunk").sortWithinPartitions("chunk", "bucket")
-    return together.mapInArrow(_joiner(tokenizer_file), ENCODED)
+    blocks = saved_in_buckets(texts.mapInArrow(_splitter(buckets, chunk_bytes), BLOCKS), "word_blocks", "chunk", buckets)
+    words = blocks.where("bucket >= 0").repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    ids = words.mapInArrow(_word_encoder(tokenizer_file), BLOCKS)
+    return blocks.where("bucket < 0").groupBy("chunk").cogroup(ids.groupBy("chunk")).applyInArrow(_joiner(tokenizer_file), ENCODED)
 
 
 def _splitter(buckets: int, chunk_bytes: int):
-    """Per chunk a block of documents, one of its words' buckets, and the words of each bucket."""
+    """Per chunk its documents, the numbers of their words, and the distinct words by bucket.
+
+    Words are numbered by bucket and then in the order of their bytes.
+    """
 
     def chunks(batches):
         slots = defaultdict(count().__next__)
@@ -61,99 +67,95 @@ def _splitter(buckets: int, chunk_bytes: int):
                 positions.append(np.array(found, np.uint32))
                 held += len(content)
                 if held > chunk_bytes:
-                    yield doc_ids, positions, slots
+                    yield doc_ids, positions, list(slots)
                     slots = defaultdict(count().__next__)
                     doc_ids, positions, held = [], [], 0
         if doc_ids:
-            yield doc_ids, positions, slots
+            yield doc_ids, positions, list(slots)
 
     def split(batches):
         task = TaskContext.get().partitionId()
-        for number, (doc_ids, positions, slots) in enumerate(chunks(batches)):
+        for number, (doc_ids, positions, words) in enumerate(chunks(batches)):
             chunk = (task << 24) + number
-            bucket = np.fromiter((zlib.crc32(word) % buckets for word in slots), np.uint32, len(slots))
-            by_bucket = defaultdict(list)
-            for word, b in zip(slots, bucket.tolist()):
-                by_bucket[b].append(word)
-            yield _blocks([(chunk, DOCUMENTS, _packed_documents(doc_ids, positions)),
-                           (chunk, WORD_BUCKETS, _pack(bucket.tobytes())),
-                           *((chunk, b, _pack(b"\n".join(found))) for b, found in by_bucket.items())])
+            bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int64, len(words))
+            order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+            order = order[np.argsort(bucket[order], kind="stable")]
+            numbers = np.empty(len(words), np.uint32)
+            numbers[order] = np.arange(len(words), dtype=np.uint32)
+            sizes = np.bincount(bucket, minlength=buckets)
+            ends = np.cumsum(sizes)
+            yield _blocks([(chunk, DOCUMENTS, _documents(doc_ids, positions)),
+                           (chunk, POSITIONS, _pack(numbers[np.concatenate(positions)] if words else numbers)),
+                           (chunk, SIZES, _pack(sizes.astype(np.uint32))),
+                           *((chunk, b, _compressed(b"\n".join([words[slot] for slot in order[ends[b] - sizes[b]: ends[b]].tolist()])))
+                             for b in np.flatnonzero(sizes).tolist())])
 
     return split
 
 
 def _word_encoder(tokenizer_file: str):
+    """Ids of all words of each block; a bucket's words are kept only until the next bucket comes."""
+
     def encode(batches):
         tokenizer = _tokenizer(tokenizer_file)
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
+        current = None
         for batch in batches:
-            for chunk, bucket, content in zip(*(c.to_pylist() for c in batch.columns)):
-                words = _unpack(content).decode().split("\n")
+            for chunk, bucket, content in zip(*batch.columns):
+                if bucket.as_py() != current:
+                    current, known = bucket.as_py(), {}
+                words = _decompressed(content.as_py()).decode().split("\n")
                 new = [word for word in words if word not in known]
-                for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, np.uint32).tobytes()
+                for start in range(0, len(new), SLICE):
+                    part = new[start: start + SLICE]
+                    for word, found in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
+                        known[word] = np.array(found.ids, np.uint32).tobytes()
                 ids = [known[word] for word in words]
                 lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
-                yield _blocks([(chunk, bucket, _pack(lengths.tobytes() + b"".join(ids)))])
+                yield _blocks([(chunk.as_py(), current, _pack(np.concatenate([lengths, np.frombuffer(b"".join(ids), np.uint32)])))])
 
     return encode
 
 
 def _joiner(tokenizer_file: str):
-    def join(batches):
-        pieces = np.array(_pieces(tokenizer_file), object)
-        documents = word_buckets = None
-        lengths, ids = [], []
-        current, waiting = None, 0
-        for batch in batches:
-            for chunk, bucket, content in zip(*(c.to_pylist() for c in batch.columns)):
-                if (chunk != current) != (bucket == DOCUMENTS) or chunk != current and waiting:
-                    raise ValueError(f"chunk {current} lacks {waiting} blocks of word ids before block {bucket} of chunk {chunk}")
-                if bucket == DOCUMENTS:
-                    current, waiting = chunk, -1
-                    documents, lengths, ids = content, [], []
-                    continue
-                if bucket == WORD_BUCKETS:
-                    word_buckets = np.frombuffer(_unpack(content), np.uint32)
-                    sizes = np.bincount(word_buckets)
-                    waiting = np.count_nonzero(sizes)
-                else:
-                    values = np.frombuffer(_unpack(content), np.uint32)
-                    lengths.append(values[:sizes[bucket]])
-                    ids.append(values[sizes[bucket]:])
-                    waiting -= 1
-                if waiting == 0:
-                    yield from _joined(documents, word_buckets, lengths, ids, pieces)
-        if waiting:
-            raise ValueError(f"chunk {current} lacks {waiting} blocks of word ids")
+    """The documents of a chunk, with ids and decoded text put together from their words'."""
+    pieces: list = []
+
+    def join(documents: pa.Table, words: pa.Table) -> pa.Table:
+        if not pieces:
+            pieces.append(np.array(_pieces(tokenizer_file), object))
+        content = dict(zip(documents["bucket"].to_pylist(), documents["content"]))
+        sizes = _unpack(content[SIZES].as_py())
+        found = dict(zip(words["bucket"].to_pylist(), words["content"]))
+        if sorted(found) != np.flatnonzero(sizes).tolist():
+            raise ValueError(f"chunk {documents['chunk'][0]} has word ids of {len(found)} buckets, not {np.count_nonzero(sizes)}")
+        blocks = [(sizes[b], _unpack(found[b].as_py())) for b in sorted(found)]
+        none = [np.empty(0, np.uint32)]
+        lengths = np.concatenate([block[:n] for n, block in blocks] or none).astype(np.int64)
+        ids = np.concatenate([block[n:] for n, block in blocks] or none)
+        return _joined(content[DOCUMENTS].as_py(), _unpack(content[POSITIONS].as_py()), lengths, ids, pieces[0])
 
     return join
 
 
-def _joined(documents, word_buckets, lengths, ids, pieces):
-    """The documents of one chunk, with ids and decoded text put together from their words'."""
-    none = [np.empty(0, np.uint32)]
-    lengths, ids = np.concatenate(lengths or none).astype(np.int64), np.concatenate(ids or none)
-    starts = np.cumsum(lengths) - lengths
-    slot = np.argsort(word_buckets, kind="stable")
-    texts = pieces[ids].tolist()
-    words_ids, decoded = [b""] * len(slot), [None] * len(slot)
-    raw = ids.tobytes()
-    for s, a, n in zip(slot.tolist(), starts.tolist(), lengths.tolist()):
-        words_ids[s] = raw[4 * a: 4 * (a + n)]
-        decoded[s] = " ".join(texts[a: a + n]) if n else None
+def _joined(documents: bytes, positions: np.ndarray, lengths: np.ndarray, ids: np.ndarray, pieces: np.ndarray) -> pa.Table:
+    ends = (np.cumsum(lengths)).tolist()
+    starts = [0, *ends[:-1]]
+    texts, raw = pieces[ids].tolist(), ids.tobytes()
+    words_ids = [raw[4 * a: 4 * b] for a, b in zip(starts, ends)]
+    decoded = [" ".join(texts[a:b]) if b > a else None for a, b in zip(starts, ends)]
     silent = None in decoded
-    rows, held = [], 0
-    for doc_id, positions in _unpacked_documents(documents):
-        content = b"".join([words_ids[p] for p in positions])
-        words = [decoded[p] for p in positions]
-        rows.append((doc_id, content, " ".join([w for w in words if w is not None] if silent else words)))
-        held += len(content)
+    batches, rows, held, at = [], [], 0, 0
+    for doc_id, n in _documents_of(documents):
+        own = positions[at: at + n].tolist()
+        at += n
+        words = [decoded[p] for p in own]
+        rows.append((doc_id, b"".join([words_ids[p] for p in own]), " ".join([w for w in words if w is not None] if silent else words)))
+        held += len(rows[-1][1])
         if held > 4_000_000:
-            yield _encoded_batch(rows)
+            batches.append(_encoded_batch(rows))
             rows, held = [], 0
-    if rows:
-        yield _encoded_batch(rows)
+    return pa.Table.from_batches([*batches, *([_encoded_batch(rows)] if rows else [])])
 
 
 def _encoded_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -162,35 +164,42 @@ def _encoded_batch(rows: list[tuple]) -> pa.RecordBatch:
                                       names=["doc_id", "ids", "decoded"])
 
 
-def _blocks(rows) -> pa.RecordBatch:
-    chunk, bucket, content = zip(*rows) if (rows := list(rows)) else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(chunk, pa.int64()), pa.array(bucket, pa.int32()),
-                                       pa.array(content, pa.binary())], names=["chunk", "bucket", "content"])
+def _blocks(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["chunk", "bucket", "content"])
 
 
-def _pack(content: bytes) -> bytes:
+def _compressed(content: bytes) -> bytes:
     return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
 
 
-def _unpack(content: bytes) -> bytes:
+def _decompressed(content: bytes) -> bytes:
     return pa.decompress(content[8:], int.from_bytes(content[:8], "little"), "zstd", asbytes=True)
 
 
-def _packed_documents(doc_ids: list, positions: list) -> bytes:
-    offsets = np.cumsum([0, *map(len, positions)])
-    lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(np.concatenate(positions)))
-    batch = pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), lists], names=["doc_id", "positions"])
+def _pack(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, their bytes sorted by significance as small numbers then compress best."""
+    return _compressed(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def _unpack(content: bytes) -> np.ndarray:
+    planes = np.frombuffer(_decompressed(content), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+
+
+def _documents(doc_ids: list, positions: list) -> bytes:
+    batch = pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(map(len, positions), pa.int64())], names=["doc_id", "words"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked_documents(content: bytes):
+def _documents_of(content: bytes):
+    """(doc_id, number of words) of each document."""
     with pa.ipc.open_stream(content) as reader:
         for batch in reader:
-            for doc_id, positions in zip(batch.column(0).to_pylist(), batch.column(1)):
-                yield doc_id, positions.values.to_numpy().tolist()
+            yield from zip(*(c.to_pylist() for c in batch.columns))
 
 
 def _tokenizer(path: str):
