@@ -110,6 +110,12 @@ def test_odd_documents_are_all_scored(odd_documents, given):
     assert kept.columns == odd_documents.columns and kept.count() > 0
 
 
+def test_numerals_are_no_letters(spark, given):
+    texts = spark.createDataFrame([(1, "½ ² ③ 12 _"), (2, "x² is ½")], "doc_id long, text string")
+    found = {row.doc_id: row.lang_pred for row in language_id.identify_languages(texts, language_id.fit_language_model(given[0])).collect()}
+    assert found[1] == "und" and found[2] != "und"
+
+
 def test_without_labels_or_documents(odd_documents, given):
     nothing = given[1].limit(0)
     assert toxicity.fit_toxicity(odd_documents, nothing) is None and quality.fit_quality(odd_documents, nothing) is None

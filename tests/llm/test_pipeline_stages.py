@@ -34,3 +34,9 @@ def test_only_characters_at_the_edges_of_cuts_go(spark):
     docs = documents(spark, [(1, shared + "é"), (2, shared + "è\ufffd" + own), (3, "a\ufffdb")])
     found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert found == {1: shared + "é", 2: "\ufffd" + own, 3: "a\ufffdb"}
+
+
+def test_columns_named_like_the_stages_own_stay(spark):
+    docs = documents(spark, [(1, prose(1, 80)), (2, prose(2, 80))]).selectExpr("*", "doc_id * 11 as row_number")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {(row.doc_id, row.row_number) for row in kept.collect()} == {(1, 11), (2, 22)}

@@ -37,8 +37,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters, in lower case."""
-    return _WORD.findall((text or "").lower())
+    """Runs of letters, in lower case; fractions and the like count only next to a letter."""
+    return [word for word in _WORD.findall((text or "").lower()) if word.isalpha() or any(map(str.isalpha, word))]
 
 
 def features(words: list[str], lexicon: set[str]) -> tuple[np.ndarray, np.ndarray]:
