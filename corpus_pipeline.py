@@ -32,13 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are compared under numbers of their own, so that repeated rows and rows without
     doc_id count as copies too. The numbers are saved, as another read could deal them anew.
     """
-    numbered = saved(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
-    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number")
-    first = (groups.select(F.col("doc_id").alias("row_number"), "component_id")
-             .join(numbered.select("row_number", "doc_id"), "row_number")
-             .groupBy("component_id").agg(F.min(order)["row_number"].alias("row_number")))
-    return numbered.join(first, "row_number", "left_semi").select(docs.columns)
+    number = "row_number" + "_" * sum(map(len, docs.columns))
+    numbered = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", number)
+    first = (groups.select(F.col("doc_id").alias(number), "component_id")
+             .join(numbered.select(number, "doc_id"), number)
+             .groupBy("component_id").agg(F.min(order)[number].alias(number)))
+    return numbered.join(first, number, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
