@@ -77,7 +77,7 @@ def test_blocks_of_examples_are_skipped(given):
     model = toxicity.fit_toxicity(*given)
     index = model.index_of_examples()
     index.nearest(model.examples)
-    assert len(index.blocks) > 2 and index.visits < 0.9 * len(index.blocks) * index.n
+    assert len(index.edges) > 2 and index.visits < 0.9 * len(index.edges) * index.n
 
 
 def test_code_switched_text_is_shared_between_languages(spark, given):

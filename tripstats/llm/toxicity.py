@@ -3,8 +3,9 @@
 Texts are TF-IDF vectors over all their words. Words more frequent in toxic examples weigh more,
 by Pearson's chi-square. The examples are a bounded sample of labelled documents, document
 frequencies come from the whole corpus. An inverted index lists for each word the examples that
-hold it. It is cut into blocks of similar examples that know each word's largest weight; a block is
-skipped when these cannot beat the nearest examples found so far, which keeps the search exact.
+hold it. The few words that most examples hold would make it slow; for them blocks of similar
+examples know each word's largest weight, and a block is skipped when these cannot lift any of its
+examples over the nearest ones found so far. The search stays exact.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BLOCK = 64
 #: The words that most examples hold are multiplied as a table, the others through their postings.
 TABLE_WORDS = 256
 #: Texts that are compared at a time.
-SLICE = 500
+SLICE = 150
 SCORES = "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
 _EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
@@ -47,13 +48,6 @@ class Vectors:
     word: np.ndarray
     weight: np.ndarray
 
-    def rows(self, chosen: np.ndarray) -> Vectors:
-        """The chosen rows, which must rise, numbered anew."""
-        number = np.full(self.n, -1)
-        number[chosen] = np.arange(len(chosen))
-        row = number[self.row]
-        return Vectors(len(chosen), row[row >= 0], self.word[row >= 0], self.weight[row >= 0])
-
     def split(self) -> tuple[np.ndarray, Vectors]:
         """The most common words as a table, and the rest."""
         common, table = self.word < TABLE_WORDS, np.zeros((self.n, TABLE_WORDS))
@@ -61,28 +55,6 @@ class Vectors:
         return table, Vectors(self.n, self.row[~common], self.word[~common], self.weight[~common])
 
 
-class Postings:
-    """For each word the members that hold it, with their weights."""
-
-    def __init__(self, word: np.ndarray, member: np.ndarray, weight: np.ndarray, members: int):
-        order = np.lexsort((member, word))
-        self.words, self.start = np.unique(word[order], return_index=True)
-        self.start = np.append(self.start, len(word))
-        self.member, self.weight, self.members = member[order], weight[order], members
-
-    def products(self, vectors: Vectors) -> np.ndarray:
-        """Inner product of every vector with every member."""
-        if not len(self.words):
-            return np.zeros((vectors.n, self.members))
-        at = np.minimum(np.searchsorted(self.words, vectors.word), len(self.words) - 1)
-        hit = self.words[at] == vectors.word
-        at, row, weight = at[hit], vectors.row[hit], vectors.weight[hit]
-        length = self.start[at + 1] - self.start[at]
-        places = np.arange(length.sum()) + np.repeat(self.start[at] - np.cumsum(length) + length, length)
-        return np.bincount(np.repeat(row, length) * self.members + self.member[places], np.repeat(weight, length) * self.weight[places],
-                           vectors.n * self.members).reshape(vectors.n, self.members)
-
-
 class ExampleIndex:
     """Finds the examples with the largest cosines, exactly."""
 
@@ -91,33 +63,35 @@ class ExampleIndex:
         directions = np.linalg.svd(table - table.mean(axis=0), full_matrices=False)[2][:4].T
         place = (table - table.mean(axis=0)) @ directions
         cells = np.clip((place - place.min(axis=0)) / np.maximum(np.ptp(place, axis=0), 1e-9) * 64, 0, 63).astype(np.int64)
-        order = np.argsort(hilbert_keys(cells, 6), kind="stable")
-        self.n, self.blocks, most, bounds = examples.n, [], [], []
-        for start in range(0, examples.n, BLOCK):
-            members = np.sort(order[start: start + BLOCK])
-            own = rest.rows(members)
-            self.blocks.append((members, table[members].T, Postings(own.word, own.row, own.weight, len(members))))
-            most.append(table[members].max(axis=0))
-            word, back = np.unique(own.word, return_inverse=True)
-            largest = np.zeros(len(word))
-            np.maximum.at(largest, back, own.weight)
-            bounds.append((word, np.full(len(word), len(bounds)), largest))
-        self.most = np.array(most).T
-        self.bounds = Postings(*map(np.concatenate, zip(*bounds)), len(bounds))
+        self.n, self.members = examples.n, np.argsort(hilbert_keys(cells, 6), kind="stable")
+        self.edges = np.arange(0, self.n, BLOCK)
+        self.table = np.ascontiguousarray(table[self.members].T)
+        self.most = np.maximum.reduceat(self.table, self.edges, axis=1)
+        order = np.argsort(rest.word, kind="stable")
+        self.start = np.append(0, np.cumsum(np.bincount(rest.word, minlength=examples.word.max(initial=0) + 1)))
+        self.posted, self.weight = np.argsort(self.members)[rest.row[order]].astype(np.int32), rest.weight[order]
         self.visits = 0
 
+    def products(self, vectors: Vectors) -> np.ndarray:
+        """What the words outside the table add to the cosine of every vector with every example."""
+        length = self.start[vectors.word + 1] - self.start[vectors.word]
+        places = np.arange(length.sum()) + np.repeat(self.start[vectors.word] - np.cumsum(length) + length, length)
+        return np.bincount(np.repeat(vectors.row * self.n, length) + self.posted[places], np.repeat(vectors.weight, length) * self.weight[places],
+                           vectors.n * self.n).reshape(vectors.n, self.n)
+
     def nearest(self, queries: Vectors, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """(numbers of the k nearest examples, cosines) of each query, ties to the smaller number."""
         k = min(k, self.n)
         place, score = np.full((queries.n, k), self.n), np.full((queries.n, k), -1.0)
         table, rest = queries.split()
-        bound = table @ self.most + self.bounds.products(rest) + 1e-9
+        posted = self.products(rest)
+        bound = table @ self.most + np.maximum.reduceat(posted, self.edges, axis=1) + 1e-9
         best = bound.argmax(axis=1)
 
         def visit(number: int, rows: np.ndarray) -> None:
-            members, common, postings = self.blocks[number]
-            found = np.round(table[rows] @ common + postings.products(rest.rows(rows)), 12)
-            places = np.concatenate([place[rows], np.broadcast_to(members, found.shape)], axis=1)
+            own = slice(number * BLOCK, (number + 1) * BLOCK)
+            found = np.round(table[rows] @ self.table[:, own] + posted[rows, own], 12)
+            places = np.concatenate([place[rows], np.broadcast_to(self.members[own], found.shape)], axis=1)
             scores = np.concatenate([score[rows], found], axis=1)
             order = np.lexsort((places, -scores), axis=1)[:, :k]
             place[rows], score[rows] = np.take_along_axis(places, order, 1), np.take_along_axis(scores, order, 1)
@@ -125,7 +99,7 @@ class ExampleIndex:
 
         for number in np.unique(best).tolist():
             visit(number, np.flatnonzero(best == number))
-        for number in range(len(self.blocks)):
+        for number in range(len(self.edges)):
             rows = np.flatnonzero((best != number) & (bound[:, number] >= score[:, -1]))
             if len(rows):
                 visit(number, rows)
