@@ -244,7 +244,7 @@ def in_known_language(documents: DataFrame, model: LanguageModel | None, least_s
     return documents.mapInArrow(keep, documents.schema)
 
 
-def _shares(batch: pa.RecordBatch, text: int, model: LanguageModel | None, familiar_only: bool = False, most_words: int = 2_000_000):
+def _shares(batch: pa.RecordBatch, text: int, model: LanguageModel | None, familiar_only: bool = False, most_words: int = 500_000):
     """Parts of a batch with each language's share of every text; all 0 where it has no word."""
     documents, known, held, start = [], {}, 0, 0
     for number, content in enumerate(batch.column(text), 1):
