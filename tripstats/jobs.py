@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
-from tripstats.plans import (distributions, drivers, earnings, fare_model, group_tests, ingest, passengers, prepare, profiling,
+from tripstats.plans import (distributions, drivers, earnings, fare_checks, fare_model, group_tests, ingest, passengers, prepare, profiling,
                              routes, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -104,6 +104,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "standard_scale": fare_model.run_standard_scale,
     "fare_model": fare_model.run_fare_model,
     "fare_model_notebook": fare_model.run_fare_model_notebook,
+    "scaled_fare_model": fare_model.run_scaled_fare_model,
+    "fare_audit": fare_checks.run_fare_audit,
+    "fare_backtest": fare_checks.run_fare_backtest,
+    "score_new_trips": fare_checks.run_score_new_trips,
+    "prediction_density": fare_checks.run_prediction_density,
     "fare_model_explain": fare_model.run_fare_model_explain,
     "top_positive_features": fare_model.run_top_positive_features,
     "train_residuals": fare_model.run_train_residuals,

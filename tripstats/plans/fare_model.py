@@ -12,24 +12,26 @@ Two variants are kept:
   blocks are collinear with the intercept; the minimum-norm solution is used, and its
   predictions equal those of any other least-squares solution on seen values.
 
-Encodings are fitted on training rows only. The split numbers trips without a
-single-partition window (see :mod:`tripstats.operators.ordering`), and the prepared
-split is checkpointed once to the shared checkpoint folder so the fit, the scoring and
-the metrics do not recompute it.
+Encodings are fitted on training rows only. The prepared trips are checkpointed once to the
+shared checkpoint folder; the split finds the last training trip by counting (see
+:mod:`tripstats.operators.selection`). The package model is fitted on cells of equal trips (see
+:mod:`tripstats.operators.cell_regression`), so its width follows the values that occur.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions import recode as R
+from tripstats.operators.cell_regression import CellFit, Design, fit_cells
 from tripstats.operators.histogram import equal_width_histogram
-from tripstats.operators.keys import join_on, merge_results, one_row_broadcast, rank_column, with_scope
-from tripstats.operators.ordering import ordered_positions
-from tripstats.operators.regression import LinearFit, fit_least_squares, regression_metrics
+from tripstats.operators.keys import join_on, merge_results, rank_column
+from tripstats.operators.regression import fit_least_squares, regression_metrics
+from tripstats.operators.selection import first_rows
 from tripstats.plans.ingest import clean_trips
 from tripstats.plans.prepare import prepare_model_input
 from tripstats.session import checkpoint_root
@@ -38,6 +40,8 @@ CODE_COLUMNS = ["pickup_colombo_id", "dropoff_colombo_id", "n_passengers", "day_
 INDEX_COLUMNS = ["pickup_colombo_id", "dropoff_colombo_id", "pickup_time", "day_number"]
 NAMED_BLOCKS = {"pickup_colombo_id": "pickup_colombo_id", "dropoff_colombo_id": "dropoff_colombo_id",
                 "n_passengers": "n_passengers", "day_number": "day_of_week"}
+#: What the package model reads.
+FARE_DESIGN = Design(tuple(CODE_COLUMNS), ("is_male", "is_day"), "duration_min", "fare")
 TEST_FRACTION = 0.3
 TRAIN_FRACTION = 0.7
 
@@ -47,24 +51,23 @@ TRAIN_FRACTION = 0.7
 def split_by_date(trips: DataFrame, fraction: float = TEST_FRACTION, cut_from_end: bool = True) -> DataFrame:
     """Add ``part``: in (trip_date, trip_id) order, the last floor(n * fraction) trips are
     'test' (``cut_from_end``), or the first floor(n * fraction) are 'train'."""
-    positioned = ordered_positions(trips, [], "trip_date", "trip_id")
-    rows, keys = with_scope(positioned, [])
-    total = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    joined = join_on(rows, one_row_broadcast(total, keys), keys)
-    cut = F.floor(F.col("__n").cast("double") * fraction)
-    if cut_from_end:
-        part = F.when(F.col("position") > F.col("__n") - cut, "test").otherwise("train")
-    else:
-        part = F.when(F.col("position") <= cut, "train").otherwise("test")
-    return joined.withColumn("part", part).drop("__n", *keys)
+    total = trips.count()
+    cut = math.floor(total * fraction)
+    first = first_rows(trips, "trip_date", "trip_id", total - cut if cut_from_end else cut)
+    return trips.withColumn("part", F.when(first, "train").otherwise("test"))
+
+
+def _days(trips: DataFrame) -> DataFrame:
+    checkpoint_root(trips.sparkSession)
+    return trips.select("trip_id", "trip_date").checkpoint(eager=True)
 
 
 def time_split(trips: DataFrame) -> DataFrame:
-    return split_by_date(trips, TEST_FRACTION, True).select("trip_id", "trip_date", "part")
+    return split_by_date(_days(trips), TEST_FRACTION, True).select("trip_id", "trip_date", "part")
 
 
 def time_split_train_fraction(trips: DataFrame) -> DataFrame:
-    return split_by_date(trips, TRAIN_FRACTION, False).select("trip_id", "trip_date", "part")
+    return split_by_date(_days(trips), TRAIN_FRACTION, False).select("trip_id", "trip_date", "part")
 
 
 def model_table(trips: DataFrame, notebook: bool = False) -> DataFrame:
@@ -72,8 +75,8 @@ def model_table(trips: DataFrame, notebook: bool = False) -> DataFrame:
     checkpoint_root(trips.sparkSession)
     prepared = prepare_model_input(trips).join(trips.select("trip_id", "pickup_time"), "trip_id") \
         if notebook else prepare_model_input(trips)
-    split = split_by_date(prepared, TRAIN_FRACTION, False) if notebook else split_by_date(prepared)
-    return split.checkpoint(eager=True)
+    prepared = prepared.checkpoint(eager=True)
+    return split_by_date(prepared, TRAIN_FRACTION, False) if notebook else split_by_date(prepared)
 
 
 # ---- encodings -------------------------------------------------------------------
@@ -174,21 +177,40 @@ def notebook_features(index: FrequencyIndex) -> tuple[Column, list[str]]:
 
 @dataclass
 class FareModel:
+    """A fitted model: split table, prediction, and per feature its coefficient and training deviation.
+
+    ``cells`` is the package model's fit, which can be saved; ``features`` the notebook model's vectors.
+    """
+
     table: DataFrame
-    fit: LinearFit
-    feature_names: list[str]
-    features: Column
+    prediction: Column
+    coefficients: dict[str, float]
+    spread: dict[str, float] = field(default_factory=dict)
+    cells: CellFit | None = None
+    features: Column | None = None
 
     def scored(self) -> DataFrame:
-        return self.table.withColumn("features", self.features).withColumn("prediction", self.fit.predict("features"))
+        table = self.table if self.features is None else self.table.withColumn("features", self.features)
+        return table.withColumn("prediction", self.prediction)
 
     def score(self, trips: DataFrame) -> DataFrame:
         """``trips`` with the ``prediction`` of their fare; they need not have amounts yet.
 
         Zones, days and passenger counts beyond those of the training rows add nothing."""
-        derived = {"is_male": R.is_male("gender"), "is_day": R.is_day("pickup_time"), "day_number": R.day_number("trip_date")}
-        scored = trips.withColumns(derived).withColumn("__features", self.features)
-        return scored.withColumn("prediction", self.fit.predict("__features")).drop("__features", *derived)
+        derived = with_features(trips)
+        if self.features is not None:
+            derived = derived.withColumn("features", self.features)
+        return derived.withColumn("prediction", self.prediction).select(*trips.columns, "prediction")
+
+
+def with_features(trips: DataFrame) -> DataFrame:
+    """``trips`` with the flags and weekday that the model reads."""
+    return trips.withColumns({"is_male": R.is_male("gender"), "is_day": R.is_day("pickup_time"), "day_number": R.day_number("trip_date")})
+
+
+def feature_name(slot: tuple[str, int | None]) -> str:
+    column, value = slot
+    return column if value is None else f"{NAMED_BLOCKS[column]}={value}"
 
 
 def fit_fare_model(trips: DataFrame, notebook: bool = False) -> FareModel:
@@ -196,10 +218,12 @@ def fit_fare_model(trips: DataFrame, notebook: bool = False) -> FareModel:
     train = table.where(F.col("part") == "train")
     if notebook:
         features, names = notebook_features(FrequencyIndex.fit(train))
-    else:
-        features, names = package_features(IntegerCodes.fit(train))
-    fit = fit_least_squares(train.withColumn("features", features), "features", "fare", len(names))
-    return FareModel(table, fit, names, features)
+        fit = fit_least_squares(train.withColumn("features", features), "features", "fare", len(names))
+        coefs = {name: float(c) for name, c, ok in zip(names, fit.coefficients, fit.defined) if ok}
+        return FareModel(table, fit.predict("features"), coefs, features=features)
+    fit = fit_cells(train, FARE_DESIGN)
+    return FareModel(table, fit.predict(), {feature_name(slot): coef for slot, coef in fit.slots().items()},
+                     {feature_name(slot): spread for slot, spread in fit.spread.items()}, fit)
 
 
 def test_metrics(model: FareModel) -> DataFrame:
@@ -213,8 +237,7 @@ def test_metrics(model: FareModel) -> DataFrame:
 def coefficients(model: FareModel) -> DataFrame:
     """One row per defined coefficient: feature, coef, rank by coef descending (ties by name)."""
     spark = model.table.sparkSession
-    rows = [(name, float(c)) for name, c, ok in zip(model.feature_names, model.fit.coefficients, model.fit.defined) if ok]
-    df = spark.createDataFrame(rows, "feature string, coef double")
+    df = spark.createDataFrame(list(model.coefficients.items()), "feature string, coef double")
     return df.withColumn("rank", rank_column([], [F.desc("coef"), F.asc("feature")]))
 
 
@@ -268,15 +291,23 @@ def feature_vectors(trips: DataFrame) -> DataFrame:
 
 def standard_scale(trips: DataFrame) -> DataFrame:
     """Feature vectors divided slot-wise by the training sample standard deviation
-    (0 where that deviation is 0); not centred. The deviations come from the same
-    distributed X'X accumulation as the fit."""
+    (0 where that deviation is 0); not centred. The deviations come from the fit's sums."""
     model = fit_fare_model(trips)
-    stds = F.array(*[F.lit(float(s)) for s in model.fit.feature_std])
+    features, names = package_features(IntegerCodes.fit(model.table.where(F.col("part") == "train")))
+    stds = F.array(*[F.lit(model.spread.get(name, 0.0)) for name in names])
     scaled = F.zip_with(F.col("features"), stds, lambda x, s: F.when(s > 0, x / s).otherwise(F.lit(0.0)))
-    return model.table.select("trip_id", "part", model.features.alias("features")).select(
+    return model.table.select("trip_id", "part", features.alias("features")).select(
         "trip_id", "part", scaled.alias("scaled"))
 
 
+def scaled_coefficients(model: FareModel) -> DataFrame:
+    """Per feature that varies in training: its standard deviation, the change in fare for one
+    deviation, and the rank by the size of that change."""
+    rows = [(name, model.spread[name], coef * model.spread[name]) for name, coef in model.coefficients.items() if model.spread[name] > 0]
+    df = model.table.sparkSession.createDataFrame(rows, "feature string, stddev double, scaled_coef double")
+    return df.withColumn("importance_rank", rank_column([], [F.desc(F.abs("scaled_coef")), F.asc("feature")]))
+
+
 def one_hot_codes(trips: DataFrame) -> DataFrame:
     table = model_table(trips)
     codes = IntegerCodes.fit(table.where(F.col("part") == "train"))
@@ -339,6 +370,11 @@ def run_top_positive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_positive_features(fit_fare_model(clean_trips(spark, data_dir)))
 
 
+def run_scaled_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model's effects on one scale, so that they can be compared and ranked."""
+    return scaled_coefficients(fit_fare_model(clean_trips(spark, data_dir)))
+
+
 def run_train_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_residuals(fit_fare_model(clean_trips(spark, data_dir)))
 
