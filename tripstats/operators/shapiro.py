@@ -1,10 +1,11 @@
 """Shapiro-Wilk normality test per group, with Royston's approximations.
 
-W needs every value's position in sorted order. Positions come from the positioned
-frequency table; each (value, count) row is expanded to its run of positions in chunks
-of bounded size, the Blom scores m_i = Phi^-1((i - 3/8) / (n + 1/4)) are computed per
-position as a column expression, and the group sums are one aggregation. The work is
-one pass over the group's values, spread over many tasks.
+W needs the Blom scores m_i = Phi^-1((i - 3/8) / (n + 1/4)) of all positions in sorted order.
+Equal values hold a run of positions, known from the positioned frequency table, and only
+the sum of a run's scores matters. The scores have a closed integral, so the Euler-Maclaurin
+formula gives such a sum at once, however long the run is. Only the outermost ``TAIL`` positions
+on either side, where scores bend too much for it, are added one by one. The work follows the
+number of distinct values; no row is made for a single trip.
 
 Weights follow Royston (1992): the one or two extreme weights get polynomial corrections
 in u = 1/sqrt(n), the rest are m_i / sqrt(phi). The p-value uses Royston's normalising
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.functions.distributions import normal_quantile, normal_upper_tail, poly
-from tripstats.operators.keys import drop_scope, with_scope
+from tripstats.operators.keys import drop_scope, join_on, with_scope
 from tripstats.operators.quantiles import positioned_frequencies
 
-POSITION_CHUNK = 4096
+#: Positions from either end whose scores are added one by one.
+TAIL = 100
 CALIBRATED_MAX_N = 5000
 
 # Royston (1992): corrections of the largest and second-largest weights, in powers of 1/sqrt(n).
@@ -59,30 +61,60 @@ def summary_with_normality(df: DataFrame, by: Sequence[str], value: str, alpha:
                                  "w", "p_value", "is_normal", "status"), by)
 
 
+def _with_run_sum(df: DataFrame, name: str, first, last, n, power: int) -> DataFrame:
+    """Add the sum of the scores (``power`` 1) or of their squares (2) over positions ``first`` to ``last``; 0 if there are none.
+
+    Each step makes columns that the next one reads, which keeps the expressions small.
+    """
+    whole = lambda a, b: F.when(a <= b, F.sequence(a, F.greatest(a, b))).otherwise(F.array().cast("array<bigint>"))
+    df = df.withColumns({"__first": first.cast("long"), "__last": last.cast("long"), "__n": n.cast("double")})
+    df = df.withColumns({"__low": F.least(F.lit(TAIL).cast("long"), F.col("__last")),
+                         "__high": F.greatest(F.col("__n").cast("long") - TAIL, F.lit(TAIL).cast("long"))})
+    outer = F.concat(whole(F.col("__first"), F.col("__low")), whole(F.greatest(F.col("__first"), F.col("__high") + 1), F.col("__last")))
+    place = lambda i: (i - 0.375) / (F.col("__n") + 0.25)
+    a, b = F.greatest(F.col("__first"), F.lit(TAIL + 1).cast("long")), F.least(F.col("__last"), F.col("__high"))
+    df = df.withColumns({"__outer": F.transform(outer, place), "__pa": F.when(a <= b, place(a - 0.5)), "__pb": F.when(a <= b, place(b + 0.5))})
+    square = (lambda z: z) if power == 1 else (lambda z: z * z)
+    df = df.withColumns({"__outer": F.transform("__outer", normal_quantile),
+                         "__za": normal_quantile(F.col("__pa")), "__zb": normal_quantile(F.col("__pb"))})
+    slope = lambda z: math.sqrt(2 * math.pi) * F.exp(z * z / 2) / (F.col("__n") + 0.25)
+    df = df.withColumns({"__sa": slope(F.col("__za")), "__sb": slope(F.col("__zb"))})
+
+    def integral(end: str):
+        """Terms of the Euler-Maclaurin formula at a half position."""
+        p, z, slope = F.col(f"__p{end}"), F.col(f"__z{end}"), F.col(f"__s{end}")
+        if power == 1:
+            return -1 / slope - slope / 24 + 7 / 5760 * slope * slope * slope * (1 + 2 * z * z)
+        return (F.col("__n") + 0.25) * p - z / slope - z * slope / 12 + 7 / 5760 * slope * slope * slope * (8 * z + 4 * z * z * z)
+
+    tails = F.aggregate("__outer", F.lit(0.0), lambda total, z: total + square(z))
+    return df.withColumn(name, tails + F.coalesce(integral("b") - integral("a"), F.lit(0.0))).drop(
+        "__first", "__last", "__n", "__low", "__high", "__outer", "__pa", "__pb", "__za", "__zb", "__sa", "__sb")
+
+
 def _shapiro(df: DataFrame, keys: list, value: str, alpha: float) -> DataFrame:
     pos = positioned_frequencies(df, keys, value)
-    chunked = pos.withColumn("__chunk", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("count") - 1) / POSITION_CHUNK).cast("long"))))
-    start = F.col("below") + F.col("__chunk") * POSITION_CHUNK + 1
-    stop = F.least(F.col("below") + F.col("count"), F.col("below") + (F.col("__chunk") + 1) * POSITION_CHUNK)
-    rows = chunked.withColumn("i", F.explode(F.sequence(start.cast("long"), stop.cast("long"))))
-    n = F.col("total").cast("double")
-    i = F.col("i")
-    rows = rows.withColumn("__m", normal_quantile((i - 0.375) / (n + 0.25)))
-    x = F.col(value)
-    middle = F.when(F.col("total") > 5, (i >= 3) & (i <= F.col("total") - 2)).otherwise(
-        (i >= 2) & (i <= F.col("total") - 1))
-    at = lambda k, c: F.max(F.when(i == k, c))
-    agg = rows.groupBy(*keys).agg(
-        F.first("total").cast("long").alias("n"),
-        F.sum(F.col("__m") * F.col("__m")).alias("__s"),
-        F.sum(F.when(middle, F.col("__m") * x)).alias("__mid"),
-        at(1, x).alias("__x1"), at(2, x).alias("__x2"),
-        at(F.col("total") - 1, x).alias("__xn1"), at(F.col("total"), x).alias("__xn"),
-        at(F.col("total") - 1, F.col("__m")).alias("__mn1"), at(F.col("total"), F.col("__m")).alias("__mn"),
-        F.var_samp(x).alias("__var"), F.avg(x).alias("__mean"),
-        F.max(F.when(i - 1 == F.floor((F.col("total") - 1) / 2.0), x)).alias("__med_lo"),
-        F.max(F.when(i - 1 == F.ceil((F.col("total") - 1) / 2.0), x)).alias("__med_hi"))
+    x, count = F.col(value).cast("double"), F.col("count").cast("double")
+    first, last = F.col("below") + 1, F.col("below") + F.col("count")
+    edge = F.when(F.col("total") > 5, 2).otherwise(1)
+    pos = _with_run_sum(pos, "__scores", F.greatest(first, edge + 1), F.least(last, F.col("total") - edge), F.col("total"), 1)
+    at = lambda k: F.max(F.when((first <= k) & (k <= last), x))
+    # Values are taken from a typical one, so that squares of large, close amounts keep their digits.
+    centred = pos.groupBy(*keys).agg((F.sum(x * count) / F.sum(count)).alias("__mean"))
+    gap = F.col(value).cast("double") - F.col("__mean")
+    pos = join_on(pos, centred, keys)
+    agg = pos.groupBy(*keys).agg(
+        F.first("total").cast("long").alias("n"), F.first("__mean").alias("__mean"),
+        F.sum(F.col("__scores") * gap).alias("__mid"), F.sum(gap * gap * count).alias("__ss"),
+        at(F.lit(1)).alias("__x1"), at(F.lit(2)).alias("__x2"), at(F.col("total") - 1).alias("__xn1"), at(F.col("total")).alias("__xn"),
+        F.min(x).alias("__least"), F.max(x).alias("__most"),
+        at(F.floor((F.col("total") - 1) / 2.0) + 1).alias("__med_lo"), at(F.ceil((F.col("total") - 1) / 2.0) + 1).alias("__med_hi"))
+    size = F.col("n").cast("double")
+    agg = _with_run_sum(agg, "__s", F.lit(1), F.col("n"), F.col("n"), 2).withColumns({
+        "__pn": (size - 0.375) / (size + 0.25), "__pn1": F.when(F.col("n") > 1, (size - 1.375) / (size + 0.25))})
+    agg = agg.withColumns({
+        "__mn": normal_quantile(F.col("__pn")), "__mn1": normal_quantile(F.col("__pn1")),
+        "__var": F.when(F.col("n") > 1, F.when(F.col("__least") == F.col("__most"), 0.0).otherwise(F.col("__ss") / (size - 1)))})
     agg = agg.withColumn("median", (F.col("__med_lo") + F.col("__med_hi")) / 2.0)
     nn = F.col("n").cast("double")
     u = 1.0 / F.sqrt(nn)
