@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
-from tripstats.plans import (distributions, drivers, earnings, fare_checks, fare_model, group_tests, ingest, passengers, prepare, profiling,
+from tripstats.plans import (distributions, drivers, earnings, exported_files, fare_checks, fare_model, group_tests, ingest, passengers, prepare, profiling,
                              routes, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -78,6 +78,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "levene": zones.run_levene,
     "anova": zones.run_anova,
     "zone_profitability": zones.run_zone_profitability,
+    "file_segment_profitability": exported_files.run_file_segment_profitability,
     "segment_profitability": zones.run_segment_profitability,
     "segment_rank_alignment": zones.run_segment_rank_alignment,
     "driver_zone_anova": zones.run_driver_zone_anova,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats import schemas
+from tripstats.session import scratch_path
 from tripstats.sources.exports import TRIP_FIELDS, empty_as_null, parse_decimal, parse_iso_date, parse_whole
 from tripstats.sources.tables import read_table
 
@@ -96,8 +97,27 @@ def quarantined_csv_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", F.col("__text").alias("line"), F.concat_ws(",", "reasons").alias("reason"))
 
 
+def write_line_tables(lines: DataFrame, out_dir: str) -> None:
+    """Parse every line once and write it under ``out_dir``: to ``loaded=true``, or to ``loaded=false`` with its text and reasons."""
+    parsed = parse_csv_lines(lines)
+    loaded = F.size("reasons") == 0
+    parsed.select(*LOADED_COLUMNS, F.when(~loaded, F.col("__text")).alias("line"), F.concat_ws(",", "reasons").alias("reason"),
+                  loaded.alias("loaded")).write.partitionBy("loaded").parquet(out_dir)
+
+
+def read_line_tables(spark: SparkSession, out_dir: str, loaded: bool) -> DataFrame:
+    """The loaded trips, or the quarantined lines, that :func:`write_line_tables` wrote."""
+    columns = LOADED_COLUMNS if loaded else ["file_name", "line_no", "line", "reason"]
+    kinds = {"file_name": "string", "line_no": "bigint", **{name: "string" if kind == "text" else kind for name, _, kind in TRIP_FIELDS}}
+    schema = ", ".join(f"{name} {kind}" for name, kind in (kinds | {"line": "string", "reason": "string", "loaded": "boolean"}).items())
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("loaded") == loaded).select(*columns)
+
+
 def run_csv_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_csv_lines(read_table(spark, data_dir, "trip_csv_lines", schemas.CSV_LINES))
+    """Load the exported CSV files; lines that do not parse go to the quarantine in the same write."""
+    out_dir = scratch_path(spark, "csv_trips")
+    write_line_tables(read_table(spark, data_dir, "trip_csv_lines", schemas.CSV_LINES), out_dir)
+    return read_line_tables(spark, out_dir, loaded=True)
 
 
 def run_csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ WITH data AS (
 ), parsed AS (
   SELECT workbook, row_index,
     CASE WHEN regexp_full_match(cells[1], '[+-]?[0-9]+(\.0+)?') THEN TRY_CAST(TRY_CAST(cells[1] AS DECIMAL(38, 1)) AS BIGINT) END AS cab_driver_id,
-    nullif(cells[2], '') AS gender,
+    cells[2] AS gender,
     CASE WHEN regexp_full_match(cells[3], '[+-]?[0-9]+(\.0+)?') THEN TRY_CAST(TRY_CAST(cells[3] AS DECIMAL(38, 1)) AS INTEGER) END AS pickup_colombo_id,
     CASE WHEN regexp_full_match(cells[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(round_even(TRY_CAST(cells[4] AS DOUBLE), 0) AS INTEGER) END AS dropoff_colombo_id,
     CASE WHEN regexp_full_match(cells[5], '[+-]?[0-9]+(\.0+)?') THEN TRY_CAST(TRY_CAST(cells[5] AS DECIMAL(38, 1)) AS INTEGER) END AS n_passengers,
     CASE WHEN regexp_full_match(cells[6], '[+-]?[0-9]+(\.0+)?') THEN DATE '1899-12-30' + TRY_CAST(TRY_CAST(cells[6] AS DECIMAL(38, 1)) AS INTEGER)
          WHEN regexp_full_match(cells[6], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(cells[6] AS DATE) END AS trip_date,
-    nullif(cells[7], '') AS pickup_time,
+    cells[7] AS pickup_time,
     CASE WHEN regexp_full_match(cells[8], '[+-]?[0-9]+(\.0+)?') THEN TRY_CAST(TRY_CAST(cells[8] AS DECIMAL(38, 1)) AS INTEGER) END AS duration_min,
     CASE WHEN regexp_full_match(cells[9], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(cells[9] AS DOUBLE) END AS tip,
     CASE WHEN regexp_full_match(cells[10], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(cells[10] AS DOUBLE) END AS total_amount

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tripstats import schemas
 from tripstats.functions.recode import round_half_even
 from tripstats.session import scratch_path
-from tripstats.sources.exports import (TRIP_FIELDS, empty_as_null, parse_decimal, parse_serial_or_iso_date,
-                                       parse_whole)
+from tripstats.sources.exports import TRIP_FIELDS, parse_decimal, parse_serial_or_iso_date, parse_whole
 from tripstats.sources.tables import read_table
 
 TRIP_SHEET = "Sheet 1 - Cab Trips"
@@ -43,7 +42,7 @@ def parse_sheet_rows(rows: DataFrame, sheet: str = TRIP_SHEET) -> DataFrame:
         elif kind == "date":
             value = parse_serial_or_iso_date(text)
         else:
-            value = empty_as_null(text)
+            value = text
         parsed.append(value.alias(name))
         if kind != "text":
             reasons.append(F.when(value.isNull(), F.lit(f"bad_{name}")))
@@ -60,13 +59,27 @@ def quarantined_sheet_rows(rows: DataFrame) -> DataFrame:
     return parsed.where(F.size("reasons") > 0).select("workbook", "row_index", F.concat_ws(",", "reasons").alias("reason"))
 
 
+def write_sheet_tables(rows: DataFrame, out_dir: str) -> None:
+    """Parse every row once and write it under ``out_dir``: to ``loaded=true``, or to ``loaded=false`` with its reasons."""
+    parsed = parse_sheet_rows(rows).withColumn("loaded", F.size("reasons") == 0)
+    parsed.withColumn("reason", F.concat_ws(",", "reasons")).drop("reasons").write.partitionBy("loaded").parquet(out_dir)
+
+
+def read_sheet_tables(spark: SparkSession, out_dir: str, loaded: bool) -> DataFrame:
+    """The loaded trips, or the quarantined rows, that :func:`write_sheet_tables` wrote."""
+    rows = spark.read.schema(WORKBOOK_TRIPS + ", reason string, loaded boolean").parquet(out_dir).where(F.col("loaded") == loaded)
+    return rows.drop("reason", "loaded") if loaded else rows.select("workbook", "row_index", "reason")
+
+
 def run_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every workbook's trip sheet, write one CSV folder with a header, read it back."""
+    """Parse every workbook's trip sheet, write one CSV folder with a header, read it back.
+
+    Rows that do not parse go to the quarantine table that the same pass writes."""
     from tripstats.sources.csv_sink import read_csv_folder, write_csv_folder
 
-    trips = load_sheet_rows(read_table(spark, data_dir, "sheet_rows", schemas.SHEET_ROWS))
-    path = scratch_path(spark, "workbook_trips_csv")
-    write_csv_folder(trips, path)
+    out_dir, path = scratch_path(spark, "workbook_trips"), scratch_path(spark, "workbook_trips_csv")
+    write_sheet_tables(read_table(spark, data_dir, "sheet_rows", schemas.SHEET_ROWS), out_dir)
+    write_csv_folder(read_sheet_tables(spark, out_dir, loaded=True), path)
     return read_csv_folder(spark, path, WORKBOOK_TRIPS)
 
 
