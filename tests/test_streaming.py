@@ -26,14 +26,18 @@ def export_files(spark, small_dir):
     return f"{folder}/part*"
 
 
+def _ordered(rows):
+    """Rows in order, nulls last in each column."""
+    return sorted(map(tuple, rows), key=lambda row: [(v is None, v) for v in row])
+
+
 def _resume_equals_straight(spark, export_files, run):
     straight = run(spark, export_files, tempfile.mkdtemp(prefix="straight-"), 1, True)
     root = tempfile.mkdtemp(prefix="resumed-")
     run(spark, export_files, root, 1, False)
     run(spark, export_files, root, 1, False)
     resumed = run(spark, export_files, root, 1, True)
-    a = sorted(map(tuple, straight.collect()))
-    b = sorted(map(tuple, resumed.collect()))
+    a, b = _ordered(straight.collect()), _ordered(resumed.collect())
     assert len(a) == len(b)
     for x, y in zip(a, b):
         for u, v in zip(x, y):
@@ -63,6 +67,26 @@ def test_stream_daily_resume(spark, export_files, small_dir):
     assert rows
 
 
+def test_late_rows_resume_and_order(spark, export_files, small_dir):
+    rows = _resume_equals_straight(spark, export_files, S.run_stream_late)
+    whole = S.run_stream_late_rows(spark, small_dir).collect()
+    assert rows and rows == _ordered(whole)
+
+
+def test_late_trip_repeated_in_later_batches_counts_once(spark, tmp_path):
+    batches = [[(1, 3, "2026-01-01", "2026-01-05 00:00:00"), (2, 3, "2026-01-01", "2026-01-04 23:59:59")],
+               [(1, 3, "2026-01-01", "2026-01-05 00:00:00"), (1, 3, "2026-01-01", "2026-01-09 00:00:00"),
+                (3, None, "2026-01-01", "2026-03-01 12:00:00"), (4, 3, None, "2026-03-01 12:00:00")]]
+    # The last batch is replayed, as after a failure.
+    for number in (0, 1, 1):
+        batch = spark.createDataFrame(batches[number], "trip_id long, pickup_colombo_id int, trip_date string, export_ts string")
+        batch = batch.withColumn("trip_date", F.col("trip_date").cast("date")).withColumn(
+            "export_ts", F.col("export_ts").cast("timestamp_ntz"))
+        S.late_batch(batch, number, str(tmp_path))
+    found = {r.pickup_colombo_id: tuple(r)[2:] for r in S.late_rows(spark, str(tmp_path)).collect()}
+    assert found == {3: (3, 1, 2, 3, 3, 168.0), None: (1, 1, 0, 0, 0, 58 * 24 + 12.0)}
+
+
 def test_table_as_a_folder_of_parts_and_caller_given_state(spark, small_dir, tmp_path):
     read_cab_trips(spark, small_dir).repartition(3).write.parquet(str(tmp_path / "cab_trips.parquet"))
     expected = clean_trips(spark, small_dir).count()
@@ -82,7 +106,7 @@ def test_first_batch_with_only_late_rows(spark, tmp_path):
     assert S.run_daily_zone_earnings_stream(spark, str(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("name", ["trip_stream_ingest", "streaming_zone_tipping", "daily_zone_earnings_stream"])
+@pytest.mark.parametrize("name", ["trip_stream_ingest", "streaming_zone_tipping", "daily_zone_earnings_stream", "stream_late_rows"])
 def test_stream_matches_reference_sql(spark, small_dir, name):
     from tripstats.jobs import JOBS
 

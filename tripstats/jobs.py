@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_stream_ingest": trip_stream.run_trip_stream_ingest,
     "streaming_zone_tipping": trip_stream.run_streaming_zone_tipping,
     "daily_zone_earnings_stream": trip_stream.run_daily_zone_earnings_stream,
+    "stream_late_rows": trip_stream.run_stream_late_rows,
     "validation_report": ingest.run_validation_report,
     "trip_quarantine": ingest.run_trip_quarantine,
     "zone_quarantine_summary": ingest.run_zone_quarantine_summary,

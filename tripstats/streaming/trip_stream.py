@@ -1,6 +1,6 @@
 """Trip exports read as a stream, in export order, kept exact under corrections and restarts.
 
-All three jobs use ``foreachBatch`` with a checkpoint, and every batch writes only into
+All jobs use ``foreachBatch`` with a checkpoint, and every batch writes only into
 folders named by its batch id, in overwrite mode. A batch replayed after a failure
 therefore rewrites exactly what it wrote before: no trip is lost or counted twice.
 
@@ -13,6 +13,9 @@ therefore rewrites exactly what it wrote before: no trip is lost or counted twic
   its third following day. Spark's own watermark cannot express this (days are grouped
   by trip date but close by export time), so the job records the export-time high-water
   mark per batch and emits each newly closed day once.
+* Late rows, which the daily earnings leave out, are counted per trip and day in each batch.
+  Those counts add up, and a trip seen in several batches still counts once, so a batch
+  never reads what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from tripstats.session import exists, scratch_path
 from tripstats.sources.tables import table_path
 
 LATE_DAYS = 3
+# Longer waits whose effect the late-row counts show.
+WIDER_DAYS = (7, 14, 30)
 
 
 def read_trip_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -192,3 +197,43 @@ def run_stream_daily(spark: SparkSession, source: str, root: str, files_per_trig
 def run_daily_zone_earnings_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Closed days from the export stream; a run with an earlier run's ``state_dir`` resumes it."""
     return run_stream_daily(spark, table_path(data_dir, "cab_trips"), state_dir or scratch_path(spark, "daily_zone_stream"))
+
+
+# ---- rows that arrive after their day has closed ----------------------------------------
+
+def day_end(days_later: int = 0) -> F.Column:
+    """Midnight at the end of the trip day, or of a day that follows it."""
+    return F.date_add("trip_date", days_later + 1).cast("timestamp_ntz")
+
+
+def late_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write this batch's late rows, counted per trip day, zone and trip."""
+    late = batch.where(F.col("export_ts") >= day_close())
+    lag = F.timestamp_diff("MICROSECOND", day_end(), F.col("export_ts"))
+    late.groupBy("trip_date", "pickup_colombo_id", "trip_id").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        *[F.count_if(F.col("export_ts") < day_end(k)).alias(f"within_{k}_days") for k in WIDER_DAYS],
+        F.max(lag).alias("max_lag_us")).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip day and zone: late rows and trips, how many a longer wait would save, the longest lag."""
+    saved = [f"within_{k}_days" for k in WIDER_DAYS]
+    parts = _read_batches(spark, f"{root}/late", "trip_date date, pickup_colombo_id int, trip_id long, late_rows long, "
+                          + "".join(f"{c} long, " for c in saved) + "max_lag_us long")
+    sums = [F.sum(c).alias(c) for c in ["late_rows", *saved]] + [F.max("max_lag_us").alias("max_lag_us")]
+    per_trip = parts.groupBy("trip_date", "pickup_colombo_id", "trip_id").agg(*sums)
+    per_zone = per_trip.groupBy("trip_date", "pickup_colombo_id").agg(F.count("trip_id").alias("late_trips"), *sums)
+    return per_zone.select("trip_date", "pickup_colombo_id", "late_rows", "late_trips", *saved,
+                           (F.col("max_lag_us") / 3.6e9).alias("max_lag_hours"))
+
+
+def run_stream_late(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    stream = read_trip_stream(spark, source, files_per_trigger)
+    _run(stream, lambda batch, batch_id: late_batch(batch, batch_id, root), f"{root}/_checkpoint", available_now)
+    return late_rows(spark, root)
+
+
+def run_stream_late_rows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Late rows of the export stream; a run with an earlier run's ``state_dir`` resumes it."""
+    return run_stream_late(spark, table_path(data_dir, "cab_trips"), state_dir or scratch_path(spark, "late_rows_stream"))
