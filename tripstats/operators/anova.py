@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions.distributions import f_upper_tail
-from tripstats.operators.keys import drop_scope, join_on, with_scope
+from tripstats.operators.keys import aggregate, drop_scope, join_on, with_scope
 from tripstats.operators.quantiles import group_medians, usable, value_frequencies
 
 
@@ -36,7 +36,8 @@ def anova_from_moments(moments: DataFrame, by: Sequence[str], min_size: int = 2,
     w = Window.partitionBy(*keys)
     m = moments.withColumn("__ok", ok).withColumn(
         "__grand", F.sum(F.when(ok, F.col("n") * F.col("mean"))).over(w) / F.sum(F.when(ok, F.col("n"))).over(w))
-    agg = m.groupBy(*keys).agg(
+    agg = aggregate(
+        m, keys,
         F.count(F.when(F.col("__ok"), 1)).cast("long").alias("groups"),
         F.coalesce(F.sum(F.when(F.col("__ok"), F.col("n"))), F.lit(0)).cast("long").alias("n"),
         F.sum(F.when(F.col("__ok"), F.col("n") * (F.col("mean") - F.col("__grand")) ** 2)).alias("__ssb"),

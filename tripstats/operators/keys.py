@@ -23,6 +23,13 @@ def drop_scope(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.drop(SCOPE) if not list(by) and SCOPE in df.columns else df
 
 
+def aggregate(df: DataFrame, keys: Sequence[str], *columns) -> DataFrame:
+    """Aggregate per key; if everything is one scope, there is one row even without input."""
+    if list(keys) == [SCOPE]:
+        return df.agg(*columns).withColumn(SCOPE, F.lit(0))
+    return df.groupBy(*keys).agg(*columns)
+
+
 def one_row_broadcast(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Broadcast per-key ``totals`` if everything is one scope, as they are a single row then.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstats.functions.distributions import t_p_value
 from tripstats.operators.anova import group_moments, levene
-from tripstats.operators.keys import drop_scope, join_on, with_scope
+from tripstats.operators.keys import aggregate, drop_scope, join_on, one_row_broadcast, with_scope
 
 
 def two_sample_ttest(df: DataFrame, by: Sequence[str], side: str, value: str,
@@ -21,20 +21,21 @@ def two_sample_ttest(df: DataFrame, by: Sequence[str], side: str, value: str,
     exceeds ``alpha``, Welch otherwise, including when that p is undefined).
     Returns n_a, n_b, mean_a, mean_b, levene_p, equal_variances, t_statistic (a - b),
     df, p_value, significant. Null results when a side has fewer than two values or
-    the standard error is zero.
+    the standard error is zero. Without ``by`` there is one row even when ``df`` is empty.
     """
     df, keys = with_scope(df, by)
     rows = df.where(F.col(side).isin(a, b))
     mom = group_moments(rows, keys + [side], value)
     pick = lambda c, s: F.max(F.when(F.col(side) == s, F.col(c)))
-    wide = mom.groupBy(*keys).agg(
+    wide = aggregate(
+        mom, keys,
         F.coalesce(pick("n", a), F.lit(0)).cast("long").alias("n_a"),
         F.coalesce(pick("n", b), F.lit(0)).cast("long").alias("n_b"),
         pick("mean", a).alias("mean_a"), pick("mean", b).alias("mean_b"),
         pick("var", a).alias("__va"), pick("var", b).alias("__vb"))
     if method == "auto":
         lev = levene(rows, keys, side, value, alpha=alpha).select(*keys, F.col("p_value").alias("levene_p"))
-        wide = join_on(wide, lev, keys, "left")
+        wide = join_on(wide, one_row_broadcast(lev, keys), keys, "left")
         equal = F.coalesce(F.col("levene_p") > alpha, F.lit(False))
     else:
         wide = wide.withColumn("levene_p", F.lit(None).cast("double"))

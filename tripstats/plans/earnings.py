@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstats.functions import recode as R
 from tripstats.functions.distributions import t_p_value
-from tripstats.operators.keys import join_on, merge_results, rank_column, with_scope
+from tripstats.operators.keys import join_on, merge_results, one_row_broadcast, rank_column, with_scope
 from tripstats.operators.ttest import two_sample_ttest
 from tripstats.plans.ingest import clean_trips
 from tripstats.plans.prepare import with_segments
@@ -71,6 +71,9 @@ def ttest_pooled(trips: DataFrame) -> DataFrame:
         F.struct(F.lit("gender").alias("comparison"), gender_side.alias("side")),
         F.struct(F.lit("weekend").alias("comparison"), weekend_side.alias("side")))))
     test = two_sample_ttest(tagged, ["comparison"], "side", AMOUNT, "a", "b", "pooled", "two-sided")
+    # Both comparisons are listed even when there are no trips.
+    asked = trips.sparkSession.createDataFrame([("gender",), ("weekend",)], "comparison string")
+    test = F.broadcast(asked).join(test, "comparison", "left").fillna(0, ["n_a", "n_b"])
     alternative = F.when(F.col("comparison") == "weekend", "greater").otherwise("two-sided")
     p = F.when(alternative == "greater", t_p_value("t_statistic", "df", "greater")) \
         .otherwise(t_p_value("t_statistic", "df", "two-sided"))
@@ -158,7 +161,7 @@ def driver_tip_ttest(trips: DataFrame, value: str = "tip", alpha: float = 0.05)
     fleet = rows.agg(F.count(F.lit(1)).alias("__big_n"), F.avg(value).alias("__big_m"),
                      F.var_samp(value).alias("__big_v"))
     fleet, _ = with_scope(fleet, [])
-    joined = join_on(per, fleet, keys)
+    joined = join_on(per, one_row_broadcast(fleet, keys), keys)
     n, big_n = F.col("n").cast("double"), F.col("__big_n").cast("double")
     rest_n = big_n - n
     rest_m = (big_n * F.col("__big_m") - n * F.col("m"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.operators.anova import group_moments, one_way_anova
-from tripstats.operators.keys import join_on, merge_results, with_scope
+from tripstats.operators.keys import join_on, merge_results, one_row_broadcast, with_scope
 from tripstats.operators.mann_whitney import mann_whitney_pairs
 from tripstats.plans.earnings import correlation_value, pearson
 from tripstats.plans.ingest import clean_trips
@@ -26,7 +26,7 @@ def passenger_effect(trips: DataFrame, alpha: float = 0.05) -> DataFrame:
         *keys, F.col("f_statistic").alias("anova_f"), F.col("p_value").alias("anova_p"))
     corr = rows.groupBy(*keys).agg(*pearson(GROUP, AMOUNT)).select(*keys, correlation_value().alias("pearson_r"))
     totals = merge_results([aov, corr], keys)
-    out = join_on(pairs, totals, keys)
+    out = join_on(pairs, one_row_broadcast(totals, keys), keys)
     return out.select(F.col("g1").cast("int"), F.col("g2").cast("int"), F.col("n1").alias("trips1"),
                       F.col("n2").alias("trips2"), "mean1", "mean2", "p_value_raw", "anova_f", "anova_p", "pearson_r")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.operators.anova import anova_from_moments, group_moments, levene, one_way_anova, weighted_moments
-from tripstats.operators.keys import join_on, rank_column
+from tripstats.operators.keys import join_on, one_row_broadcast, rank_column, with_scope
 from tripstats.operators.mann_whitney import group_pairs, mann_whitney_pairs
 from tripstats.operators.quantiles import group_medians, value_frequencies
 from tripstats.operators.shapiro import shapiro_wilk, summary_with_normality
@@ -67,16 +67,16 @@ def segment_mann_whitney(trips: DataFrame) -> DataFrame:
                       "p_value_corrected", "significant_after_correction")
 
 
-def significant_pairs(pairs: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def significant_pairs(pairs: DataFrame, alpha: float = ALPHA, by=("segment",)) -> DataFrame:
     """Pairs whose raw p is below alpha; the Bonferroni column is shown, not applied."""
     return pairs.where(F.col("p_value_raw") < alpha).select(
-        "segment", "g1", "g2", "p_value_raw", "p_value_corrected")
+        *by, "g1", "g2", "p_value_raw", "p_value_corrected")
 
 
-def significant_groups(sig_pairs: DataFrame) -> DataFrame:
+def significant_groups(sig_pairs: DataFrame, by=("segment",)) -> DataFrame:
     """Zones on either side of a significant pair, with how many such pairs they are in."""
-    sides = sig_pairs.select("segment", F.explode(F.array("g1", "g2")).alias(ZONE))
-    return sides.groupBy("segment", ZONE).agg(F.count(F.lit(1)).cast("long").alias("pairs"))
+    sides = sig_pairs.select(*by, F.explode(F.array("g1", "g2")).alias(ZONE))
+    return sides.groupBy(*by, ZONE).agg(F.count(F.lit(1)).cast("long").alias("pairs"))
 
 
 def rank_by_significance(sig_groups: DataFrame) -> DataFrame:
@@ -125,10 +125,10 @@ def zone_tests(rows: DataFrame, by) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def _profitability(rows: DataFrame, by) -> DataFrame:
     per_zone, per_key, pairs = zone_tests(rows, by)
-    groups = significant_groups(significant_pairs(pairs))
+    groups = significant_groups(significant_pairs(pairs, by=by), by)
     out = per_zone.select(*by, ZONE, F.col("n").cast("long").alias("trips"), F.col("mean").alias("mean_amount"),
                           F.col("w").alias("sw_w"), F.col("p_value").alias("sw_p"), "is_normal")
-    out = join_on(out, per_key, by, "left")
+    out = join_on(out, one_row_broadcast(per_key, by), by, "left")
     out = join_on(out, groups, by + [ZONE], "left").withColumn(
         "significant_pairs", F.coalesce(F.col("pairs"), F.lit(0)).cast("long")).drop("pairs")
     return out
@@ -152,7 +152,7 @@ def segment_profitability(trips: DataFrame, segments: dict[str, Column] | None =
 
 def zone_profitability(trips: DataFrame) -> DataFrame:
     """The same per-zone table over all trips (the 'Overall' segment only)."""
-    out = _profitability(trips.select(ZONE, AMOUNT).withColumn("segment", F.lit("Overall")), ["segment"])
+    out = _profitability(*with_scope(trips.select(ZONE, AMOUNT), []))
     return out.select(ZONE, "trips", "mean_amount", "sw_w", "sw_p", "is_normal", "levene_stat", "levene_p",
                       "anova_f", "anova_p", "anova_significant", "significant_pairs")
 
