@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _d(c) -> Column:
@@ -49,6 +50,12 @@ def f_upper_tail(f, d1, d2) -> Column:
     return F.when(ok, regularized_beta(x, d2 / 2.0, d1 / 2.0))
 
 
+def chi_squared_upper_tail(x, df) -> Column:
+    """P(X > x) for a chi-squared variable with ``df`` degrees of freedom; null for df = 0."""
+    x, df = _d(x), _d(df)
+    return F.when(df > 0, F.try_reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), df / 2.0, x / 2.0).cast("double"))
+
+
 def t_p_value(t, df, alternative: str = "two-sided") -> Column:
     """P-value of Student's t with ``df`` degrees of freedom.
 

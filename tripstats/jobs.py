@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
-from tripstats.plans import (distributions, drivers, earnings, exported_files, fare_checks, fare_model, group_tests, ingest, passengers, prepare, profiling,
-                             routes, tipping, workflows, zones)
+from tripstats.plans import (distributions, drivers, earnings, exported_files, fare_checks, fare_model, group_tests, ingest, passengers, positioning, prepare, profiling,
+                             restatement, routes, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_ingest": ingest.run_trip_ingest,
@@ -59,6 +59,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "driver_tip_ttest": earnings.run_driver_tip_ttest,
     "driver_monthly_statement": drivers.run_driver_monthly_statement,
     "trip_version_history": drivers.run_trip_version_history,
+    "revenue_restatement": restatement.run_revenue_restatement,
     "group_mean_count": earnings.run_group_mean_count,
     "weekday_means": earnings.run_weekday_means,
     "passenger_stats": earnings.run_passenger_stats,
@@ -92,6 +93,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "route_endpoint_modes": routes.run_route_endpoint_modes,
     "distinct_routes": routes.run_distinct_routes,
     "zone_route_labels": routes.run_zone_route_labels,
+    "popular_route_times": routes.run_popular_route_times,
+    "zone_positioning": positioning.run_zone_positioning,
     "passenger_effect": passengers.run_passenger_effect,
     "group_histogram": distributions.run_group_histogram,
     "auto_histogram": distributions.run_auto_histogram,

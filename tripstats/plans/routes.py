@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstats.functions import recode as R
+from tripstats.functions.distributions import chi_squared_upper_tail, normal_upper_tail
 from tripstats.operators.keys import rank_column
 from tripstats.plans.ingest import clean_trips
 from tripstats.sources.tables import read_zones
@@ -73,6 +75,44 @@ def zone_route_labels(top: DataFrame, zones: DataFrame) -> DataFrame:
     return out.select("route_rank", PICKUP, DROPOFF, "trips", "pickup_name", "dropoff_name", "outside_city")
 
 
+def popular_route_times(trips: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Per route: whether it has more trips than its zones' traffic explains, and when it peaks.
+
+    ``z`` compares the trips with those expected if drop-off zones did not depend on pickup zones.
+    ``time_chi2`` compares the route's weekdays and shifts with those of all trips. Both tests share ``alpha``
+    among the routes. Trips are counted by route, weekday and shift first; all else reads those counts.
+    """
+    slot = ["day_number", "is_day"]
+    cells = trips.groupBy(PICKUP, DROPOFF, R.day_number("trip_date").alias("day_number"), R.is_day("pickup_time").alias("is_day")).agg(
+        F.count(F.lit(1)).alias("here"))
+    over = lambda *keys: Window.partitionBy(*keys)
+    sums = {"n": (), "trips": (PICKUP, DROPOFF), "starts": (PICKUP,), "ends": (DROPOFF,), "in_slot": slot}
+    cells = cells.select("*", *[F.sum("here").over(over(*keys)).alias(name) for name, keys in sums.items()],
+                         F.size(F.collect_set(F.struct(PICKUP, DROPOFF)).over(over())).alias("routes"),
+                         F.size(F.collect_set(F.struct(*slot)).over(over())).alias("slots"))
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    # Whole numbers, so that equal gaps are equal.
+    gap = whole("here") * whole("n") - whole("trips") * whole("in_slot")
+    expected = F.col("trips") * (F.col("in_slot") / F.col("n"))
+    # A slot without a trip adds what it expects.
+    unused = F.first("trips") * ((F.first("n") - F.sum("in_slot")) / F.first("n"))
+    routes = cells.groupBy(PICKUP, DROPOFF).agg(
+        *[F.first(c).alias(c) for c in ("n", "trips", "starts", "ends", "routes", "slots")],
+        (F.sum((F.col("here") - expected)**2 / expected) + unused).alias("time_chi2"),
+        F.max_by(F.struct(*slot), F.struct(gap, -F.col("day_number"), -F.col("is_day"))).alias("peak"))
+    a, b, limit = F.col("starts") / F.col("n"), F.col("ends") / F.col("n"), alpha / F.col("routes")
+    routes = routes.withColumn("expected_trips", F.col("starts") * b)
+    z = F.when((a < 1) & (b < 1), (F.col("trips") - F.col("expected_trips")) / F.sqrt(F.col("expected_trips") * (1 - a) * (1 - b)))
+    return routes.withColumn("z", z).select(
+        PICKUP, DROPOFF, "trips", "expected_trips", "z", F.coalesce(normal_upper_tail("z") <= limit, F.lit(False)).alias("popular"), "time_chi2",
+        F.coalesce(chi_squared_upper_tail("time_chi2", F.col("slots") - 1) <= limit, F.lit(False)).alias("time_dependent"),
+        F.col("peak.day_number").alias("peak_day_number"), F.col("peak.is_day").alias("peak_is_day"))
+
+
+def run_popular_route_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popular_route_times(clean_trips(spark, data_dir))
+
+
 def run_route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_routes(clean_trips(spark, data_dir))
 
