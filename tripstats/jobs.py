@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
-from tripstats.plans import (distributions, drivers, earnings, exported_files, fare_checks, fare_model, group_tests, ingest, passengers, positioning, prepare, profiling,
-                             restatement, routes, tipping, workflows, zones)
+from tripstats.plans import (distributions, driver_gap, drivers, earnings, exported_files, fare_checks, fare_model, group_tests, ingest, passengers, positioning, prepare, profiling,
+                             restatement, routes, tip_model, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_ingest": ingest.run_trip_ingest,
@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "night_mean": earnings.run_night_mean,
     "driver_night_means": earnings.run_driver_night_means,
     "gender_earnings": earnings.run_gender_earnings,
+    "gender_gap_adjusted": driver_gap.run_gender_gap_adjusted,
     "weekend_earnings": earnings.run_weekend_earnings,
     "ttest_pooled": earnings.run_ttest_pooled,
     "ttest_auto": earnings.run_ttest_auto,
@@ -122,4 +123,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "regression_metrics": fare_model.run_regression_metrics,
     "error_histogram": fare_model.run_error_histogram,
     "feature_names": fare_model.run_feature_names,
+    "tip_model": tip_model.run_tip_model,
 }

@@ -148,8 +148,11 @@ def collected(equations: DataFrame) -> dict[str | None, Sums]:
     return dict(found)
 
 
-def solve(sums: Sums, design: Design) -> CellFit:
-    """The least-squares fit of normal equations, the shortest one where several fit equally well."""
+def solve(sums: Sums, design: Design, penalty: float = 0.0) -> CellFit:
+    """The least-squares fit of normal equations, the shortest one where several fit equally well.
+
+    ``penalty`` times the sum of squared coefficients, the constant's excepted, is added to what is minimised.
+    """
     slots = sorted({row for row, _ in sums}, key=lambda slot: (slot[0], slot[1] or 0))
     present = {c: [v for name, v in slots if name == c] for c in design.categories}
     used = [s for s in slots if not (s[0] in present and s[1] == max(present[s[0]]))]
@@ -159,7 +162,8 @@ def solve(sums: Sums, design: Design) -> CellFit:
     right = np.array([sums.get((a, (LABEL, None)), 0.0) for a in used])
     square = np.diag(gram)
     kept = square > 0
-    scale = np.sqrt(square[kept])
+    gram = gram + np.diag([0.0 if slot == constant else penalty for slot in used])
+    scale = np.sqrt(np.diag(gram)[kept])
     beta = np.zeros(len(used))
     if kept.any():
         beta[kept] = np.linalg.lstsq(gram[np.ix_(kept, kept)] / np.outer(scale, scale), right[kept] / scale, rcond=None)[0] / scale
@@ -210,3 +214,42 @@ def fit_huber(rows: DataFrame, design: Design, limit: float = 1.0, most_passes:
             return fit
         fit, careful = moved, max(0, careful - 1)
     return last
+
+
+def fit_logistic(rows: DataFrame, design: Design, penalty: float = 1.0, most_passes: int = 50) -> CellFit:
+    """Log odds of a 0/1 label, fitted to the least log loss plus ``penalty`` times half the sum of squared coefficients.
+
+    Every Newton step is a weighted least-squares fit. A step that makes the sum larger is halved. Each
+    pass reads ``rows`` once, so they should be saved.
+    """
+    label = F.col(design.label).cast("double")
+    fit = last = CellFit(0.0, {}, {}, 0)
+    least = float("inf")
+    for _ in range(most_passes):
+        odds = fit.predict()
+        loss = F.greatest(odds, F.lit(0.0)) - label * odds + F.log1p(F.exp(-F.abs(odds)))
+        here = (rows.agg(F.sum(loss)).first()[0] or 0.0) + penalty / 2 * sum(b * b for b in _coefficients(fit).values())
+        if here > least + 1e-12 * abs(least):
+            fit = _between(last, fit)
+            continue
+        last, least = fit, here
+        chance = 1 / (1 + F.exp(-odds))
+        weight = chance * (1 - chance)
+        equations = normal_equations(rows, design, weight=weight, target=weight * odds + label - chance)
+        fit = solve(collected(equations).get(None, {}), design, penalty)
+        old, new = _coefficients(last), _coefficients(fit)
+        if max([abs(fit.intercept - last.intercept), *(abs(b - old.get(slot, 0.0)) for slot, b in new.items())]) <= 1e-9:
+            return fit
+    return last
+
+
+def _coefficients(fit: CellFit) -> dict[Slot, float]:
+    return {(c, v): b for c, values in fit.categories.items() for v, b in values.items()} | {(c, None): b for c, b in fit.numbers.items()}
+
+
+def _between(a: CellFit, b: CellFit) -> CellFit:
+    """The model half way from ``a`` to ``b``."""
+    old = _coefficients(a)
+    half = lambda slot, value: (old.get(slot, 0.0) + value) / 2
+    return CellFit((a.intercept + b.intercept) / 2, {c: {v: half((c, v), x) for v, x in values.items()} for c, values in b.categories.items()},
+                   {c: half((c, None), x) for c, x in b.numbers.items()}, b.rows, b.spread)
