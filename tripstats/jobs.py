@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstats.sources import csv_lines, csv_sink, workbook
 from tripstats.streaming import trip_stream
 from tripstats.plans import (distributions, driver_gap, drivers, earnings, exported_files, fare_checks, fare_model, group_tests, ingest, passengers, positioning, prepare, profiling,
-                             restatement, routes, tip_model, tipping, workflows, zones)
+                             rank_stability, restatement, routes, tip_model, tipping, workflows, zones)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_ingest": ingest.run_trip_ingest,
@@ -84,6 +84,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "file_segment_profitability": exported_files.run_file_segment_profitability,
     "segment_profitability": zones.run_segment_profitability,
     "segment_rank_alignment": zones.run_segment_rank_alignment,
+    "zone_rank_stability": rank_stability.run_zone_rank_stability,
     "driver_zone_anova": zones.run_driver_zone_anova,
     "lineitem_group_tests": group_tests.run_lineitem_group_tests,
     "tipping_analysis": tipping.run_tipping_analysis,
