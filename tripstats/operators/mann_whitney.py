@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstats.functions.distributions import normal_upper_tail
-from tripstats.operators.keys import drop_scope, join_on, one_row_broadcast, with_scope
+from tripstats.operators.keys import SCOPE, drop_scope, join_on, with_scope
 from tripstats.operators.ordering import cumulative_counts
 from tripstats.operators.quantiles import quantile_finish, quantile_pick, value_frequencies
 from tripstats.session import ship_by_value
@@ -91,10 +91,9 @@ def mann_whitney_pairs(df: DataFrame, by: Sequence[str], group: str, value: str,
     freq = value_frequencies(rows, keys + [group], value)
     sizes = freq.groupBy(*keys, group).agg(F.sum("count").alias("__n")).where(F.col("__n") >= min_size)
     members = join_on(freq, sizes.select(*keys, group), keys + [group])
-    # One list of groups per key, so that the partners arrive by an equi-join or as a single row.
-    partners = sizes.groupBy(*keys).agg(F.collect_list(group).alias("__partners"))
-    paired = join_on(members, one_row_broadcast(partners, keys), keys).select(
-        *keys, group, value, "count", F.explode("__partners").alias("__partner")).where(F.col(group) != F.col("__partner"))
+    partners = sizes.select(*keys, F.col(group).alias("__partner"))
+    # Without keys there is no column to join on; one row a group then goes to every task.
+    paired = join_on(members, F.broadcast(partners) if keys == [SCOPE] else partners, keys).where(F.col(group) != F.col("__partner"))
     first = F.col(group) < F.col("__partner")
     spread = paired.select(
         *keys, F.least(group, "__partner").alias("g1"), F.greatest(group, "__partner").alias("g2"), value,
