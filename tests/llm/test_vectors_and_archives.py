@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripstats.llm import permutation_index, pivot_distance_index, warc_fixity
+from tripstats.llm import permutation_index, pivot_distance_index, vector_blocks, warc_fixity
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,23 @@ def test_approximate_search_finds_nine_in_ten(vectors):
     assert hits >= 0.9 * 20 * len(truth)
 
 
+def test_a_block_is_searched_once_for_many_queries(spark, vectors, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 100)
+    searches = spark.sparkContext.accumulator(0)
+
+    def find(index, ids, rows):
+        searches.add(1)
+        for _ in ids:
+            yield index["ids"][:1], index["ids"][:1].astype(float)
+
+    usable = vector_blocks.usable(vectors, zero=True)
+    queries = F.col("vec_id") % 50 == 0
+    found = vector_blocks.search(usable, queries, lambda ids, rows: {"ids": ids}, find, 1)
+    asked = usable.where(queries).count()
+    assert found.count() == asked
+    assert searches.value <= -(-usable.count() // 100) * -(-asked // 100) * usable.select(F.size("embedding")).distinct().count()
+
+
 def test_audit_finds_each_damaged_record(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet").unionByName(
         spark.createDataFrame([(None, None, None), (7, "u", "")], "page_id long, url string, html string"))

@@ -3,8 +3,8 @@
 Vectors are keyed by their nearest pivot and their distance to it, and sorted by that key;
 runs of the order are annuli around a pivot. By the triangle inequality a query's distance to
 an annulus is at least the gap between the query's distance to the pivot and the annulus, which
-limits the inner products inside. Annuli are visited from the most promising one outwards,
-until none left can hold a better vector.
+limits the inner products inside. Annuli are visited from the most promising one outwards, each
+by all the queries together for which it can still hold a better vector.
 """
 
 from __future__ import annotations
@@ -54,18 +54,24 @@ def top_inner_products(embeddings: DataFrame, queries: Column, k: int = 5, scale
         own_distances = distances(rows)[:, index["pivot"]]
         gap = np.maximum(0, np.maximum(index["near"] - own_distances, own_distances - index["far"]) - 1e-3)
         most = ((rows**2).sum(axis=1)[:, None] + index["norm"] - gap**2) / 2 + 0.5
-        for own, row, bounds in zip(ids.tolist(), rows, most):
-            chosen_rows, scores, least = [], [], -np.inf
-            for annulus in np.argsort(-bounds).tolist():
-                if bounds[annulus] < least:
-                    break
-                a, b = index["from"][annulus], index["to"][annulus]
-                chosen_rows.append(index["order"][a:b])
-                scores.append(index["rows"][a:b] @ row)
-                found = np.concatenate(scores)
-                if len(found) > k:
-                    least = np.partition(found, -(k + 1))[-(k + 1)]
-            yield best_members(own, index["ids"], index["starts"], np.concatenate(chosen_rows), np.concatenate(scores), k)
+        best = np.full((len(rows), k + 1), -np.inf)
+        least, hits = best[:, 0].copy(), []
+        for annulus in np.argsort(-most.max(axis=0)).tolist():
+            asking = np.flatnonzero(~(most[:, annulus] < least))
+            if not len(asking):
+                continue
+            a, b = index["from"][annulus], index["to"][annulus]
+            scores = rows[asking] @ index["rows"][a:b].T
+            best[asking] = np.partition(np.hstack([best[asking], scores]), -(k + 1), axis=1)[:, -(k + 1):]
+            least[asking] = best[asking].min(axis=1)
+            query, place = np.nonzero(~(scores < least[asking, None]))
+            hits.append((asking[query], index["order"][a + place], scores[query, place]))
+        query, members, scores = map(np.concatenate, zip(*hits))
+        kept = np.flatnonzero(~(scores < least[query]))
+        kept = kept[np.argsort(query[kept], kind="stable")]
+        ends = np.cumsum(np.bincount(query[kept], minlength=len(rows)))[:-1]
+        for own, chosen_rows in zip(ids.tolist(), np.split(kept, ends)):
+            yield best_members(own, index["ids"], index["starts"], members[chosen_rows], scores[chosen_rows], k)
 
     found = search(vectors, queries, build, find, k)
     return found.withColumn("score", F.col("score").cast("long"))

@@ -1,7 +1,8 @@
 """Search a table of vectors in blocks: every block of queries meets every block of the index.
 
 Blocks are dealt by a hash of the id and hold a bounded number of vectors, so neither the
-vectors nor the queries ever come together in one task.
+vectors nor the queries ever come together in one task. Queries fill blocks of their own, so
+an index block is read once for thousands of them.
 """
 
 from __future__ import annotations
@@ -55,9 +56,12 @@ def search(vectors: DataFrame, queries: Column, build: Callable, find: Callable,
     vectors)`` yields (ids, scores) for each query, best first. A query never finds itself.
     Vectors are compared with those of their own dimension.
     """
-    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    dealt = vectors.select(F.size("embedding").alias("dim"), block.alias("block"), "vec_id", "embedding")
+    sizes = vectors.agg(F.count(F.lit(1)), F.count_if(queries)).first()
+    blocks, query_blocks = (max(1, -(-size // BLOCK_ROWS)) for size in sizes)
+
+    def dealt(rows, among):
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(among))
+        return rows.select(F.size("embedding").alias("dim"), block.alias("block"), "vec_id", "embedding")
 
     def pack(make):
         def packed(key, table):
@@ -70,8 +74,8 @@ def search(vectors: DataFrame, queries: Column, build: Callable, find: Callable,
 
         return packed
 
-    index = dealt.groupBy("dim", "block").applyInArrow(pack(build), _INDEX)
-    asked = (dealt.where(queries).groupBy("dim", "block").applyInArrow(pack(lambda ids, rows: {"ids": ids, "rows": rows}), _INDEX)
+    index = dealt(vectors, blocks).groupBy("dim", "block").applyInArrow(pack(build), _INDEX)
+    asked = (dealt(vectors.where(queries), query_blocks).groupBy("dim", "block").applyInArrow(pack(lambda ids, rows: {"ids": ids, "rows": rows}), _INDEX)
              .select("dim", F.col("index").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
 
     def answer(batches):
@@ -85,7 +89,8 @@ def search(vectors: DataFrame, queries: Column, build: Callable, find: Callable,
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
                                                  names=["query_id", "vec_id", "score"])
 
-    pairs = asked.join(index, ["dim", "block"]).select("index", "queries")
+    # Spark takes the queries for small, as it measures them before they are repeated for each block.
+    pairs = asked.hint("merge").join(index, ["dim", "block"]).select("index", "queries")
     found = pairs.mapInArrow(answer, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
