@@ -168,6 +168,22 @@ def test_positions_survive_many_buckets(spark):
         assert r.below == int((values < r.value).sum())
 
 
+def test_extreme_values_leave_the_others_spread_over_tasks(spark):
+    values = spark.range(4000).select(F.lit("g").alias("grp"), F.col("id").cast("double").alias("value"), F.lit(1).alias("count"))
+    values = values.unionByName(spark.createDataFrame([("g", 1e12, 1)], values.schema))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        placed = cumulative_counts(values, ["grp"], "value", rows_per_bucket=500)
+        rows = placed.select("value", "below", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert [r.below for r in sorted(rows)] == list(range(4001))
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) < 2000
+
+
 def test_ordered_positions_with_small_buckets(spark):
     rows = [(i, f"2026-01-{1 + (i * 7) % 5:02d}") for i in range(200)]
     df = spark.createDataFrame(rows, "id long, d string").withColumn("d", F.to_date("d"))

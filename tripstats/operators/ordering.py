@@ -4,8 +4,9 @@ A window partitioned by a group puts the whole group in one task; with one picku
 or one pooled driver account holding a third of the rows, that task is the job. Here a
 group is cut into value buckets that are a monotone function of the sort key: counts per
 bucket are small, a running sum over them gives each bucket's offset, and the window runs
-per (group, bucket). Buckets are sized from the group's own row count, so a large group
-gets many buckets and a small one a single bucket.
+per (group, bucket). A large group gets many buckets and a small one a single bucket.
+Measures are cut at quantiles of a sample of the group's values, as a few extreme values
+would leave nearly all others in one of several equally wide buckets.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from tripstats.operators.keys import join_on
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+#: A large group's values are cut into ``2**CUT_STEPS`` buckets.
+CUT_STEPS = 8
+#: Sampled values for each ``rows_per_bucket`` values.
+SAMPLED = 1000
 
 
 def _bucket(value: Column, lo: Column, hi: Column, nb: Column) -> Column:
@@ -27,6 +32,26 @@ def _bucket(value: Column, lo: Column, hi: Column, nb: Column) -> Column:
     return F.when(width > 0, F.least(raw, nb - 1)).otherwise(F.lit(0)).cast("long")
 
 
+def _cuts(value: str, rows_per_bucket: int) -> Column:
+    """The ends of a large group's buckets, null for a small group.
+
+    The sample is chosen by a hash of the value and its quantiles are exact, so every
+    evaluation finds the same ends.
+    """
+    sampled = F.pmod(F.xxhash64(value), F.lit(max(1, rows_per_bucket // SAMPLED))) == 0
+    shares = [i / 2**CUT_STEPS for i in range(1, 2**CUT_STEPS)]
+    return F.when(F.count(F.lit(1)) > rows_per_bucket, F.percentile(F.when(sampled, F.col(value)), F.array(*map(F.lit, shares))))
+
+
+def _with_cut_bucket(df: DataFrame, value: str) -> DataFrame:
+    """Add ``__bucket``: how many of ``__cuts`` are not above the value, by binary search."""
+    df = df.withColumn("__bucket", F.lit(0))
+    for step in (2**i for i in reversed(range(CUT_STEPS))):
+        passed = F.col(value) >= F.get("__cuts", F.col("__bucket") + (step - 1))
+        df = df.withColumn("__bucket", F.col("__bucket") + F.when(passed, step).otherwise(0))
+    return df
+
+
 def cumulative_counts(freq: DataFrame, keys: Sequence[str], value: str, count="count",
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, below="below",
                       total="total") -> DataFrame:
@@ -41,12 +66,9 @@ def cumulative_counts(freq: DataFrame, keys: Sequence[str], value: str, count="c
     counts = [count] if isinstance(count, str) else list(count)
     out_below = {c: below if isinstance(count, str) else f"{below}_{c}" for c in counts}
     out_total = {c: total if isinstance(count, str) else f"{total}_{c}" for c in counts}
-    stats = freq.groupBy(*keys).agg(
-        F.min(value).alias("__lo"), F.max(value).alias("__hi"), F.count(F.lit(1)).alias("__rows"),
-        *[F.sum(c).alias(out_total[c]) for c in counts])
-    stats = stats.withColumn("__nb", F.greatest(F.lit(1), F.ceil(F.col("__rows") / rows_per_bucket)).cast("long"))
-    tagged = join_on(freq, stats, keys).withColumn(
-        "__bucket", _bucket(F.col(value), F.col("__lo"), F.col("__hi"), F.col("__nb")))
+    stats = freq.groupBy(*keys).agg(_cuts(value, rows_per_bucket).alias("__cuts"), *[F.sum(c).alias(out_total[c]) for c in counts])
+    # One row a group; a join by key would gather a group's values in one task.
+    tagged = _with_cut_bucket(join_on(freq, F.broadcast(stats), keys), value).drop("__cuts")
     per_bucket = tagged.groupBy(*keys, "__bucket").agg(*[F.sum(c).alias(f"__b_{c}") for c in counts])
     w_bucket = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, "__bucket", *[
@@ -55,7 +77,7 @@ def cumulative_counts(freq: DataFrame, keys: Sequence[str], value: str, count="c
     w_in = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for c in counts:
         joined = joined.withColumn(out_below[c], F.col(f"__o_{c}") + F.sum(c).over(w_in) - F.col(c))
-    return joined.drop("__lo", "__hi", "__rows", "__nb", "__bucket", *[f"__o_{c}" for c in counts])
+    return joined.drop("__bucket", *[f"__o_{c}" for c in counts])
 
 
 def ordered_positions(df: DataFrame, by: Sequence[str], coarse: str, fine: str,
