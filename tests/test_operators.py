@@ -194,6 +194,18 @@ def test_ordered_positions_with_small_buckets(spark):
     assert [r.position for r in got] == list(range(1, 201))
 
 
+def test_histogram_rows_are_not_gathered_by_group(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        counted = histogram.equal_width_histogram(frame(spark, {"h": [0, 1, 2], "k": [3, 4]}), ["grp"], "value", 5)
+        tagging = counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in tagging
+
+
 def test_histogram_and_box(spark):
     h = frame(spark, {"h": [0, 1, 2, 2, 5, 9, 10]})
     rows = histogram.equal_width_histogram(h, ["grp"], "value", 5).orderBy("bin").collect()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.operators.keys import drop_scope, join_on, one_row_broadcast, with_scope
+from tripstats.operators.keys import drop_scope, join_on, with_scope
 from tripstats.operators.quantiles import interpolated_quantiles, usable, value_frequencies
 
 
@@ -48,7 +48,8 @@ def _histogram_with_stats(rows, stats, keys, value, bins, fill_empty):
     bins_col = F.lit(int(bins)) if isinstance(bins, int) else bins
     lo, hi = _edges(F.col("lo"), F.col("hi"))
     stats = stats.withColumn("bins", bins_col.cast("int")).withColumn("__lo", lo).withColumn("__hi", hi)
-    limits = one_row_broadcast(stats.select(*keys, "bins", "__lo", "__hi"), keys)
+    # One row a group; a join by key would gather all rows of a group in one task.
+    limits = F.broadcast(stats.select(*keys, "bins", "__lo", "__hi"))
     tagged = join_on(rows.select(*keys, value), limits, keys)
     counts = tagged.groupBy(*keys, bin_index(F.col(value), F.col("__lo"), F.col("__hi"), F.col("bins")).alias("bin")) \
         .agg(F.count(F.lit(1)).alias("count"))
@@ -100,7 +101,7 @@ def box_summary(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     means = rows.groupBy(*keys).agg(F.avg(value).alias("mean"))
     freq = value_frequencies(rows, keys, value)
     fences = quart.withColumn("__iqr", F.col("q3") - F.col("q1"))
-    tagged = join_on(freq, fences.select(*keys, "q1", "q3", "__iqr"), keys)
+    tagged = join_on(freq, F.broadcast(fences.select(*keys, "q1", "q3", "__iqr")), keys)
     low_fence = F.col("q1") - 1.5 * F.col("__iqr")
     high_fence = F.col("q3") + 1.5 * F.col("__iqr")
     x = F.col(value)
@@ -108,7 +109,7 @@ def box_summary(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.min(F.when(x >= low_fence, x)).alias("whisker_lo"),
         F.max(F.when(x <= high_fence, x)).alias("whisker_hi"))
     out = join_on(join_on(quart, means, keys), whiskers, keys)
-    counted = join_on(freq, whiskers, keys).groupBy(*keys).agg(
+    counted = join_on(freq, F.broadcast(whiskers), keys).groupBy(*keys).agg(
         F.sum(F.when((x < F.col("whisker_lo")) | (x > F.col("whisker_hi")), F.col("count")).otherwise(0)).alias("outliers"))
     out = join_on(out, counted, keys)
     return drop_scope(out.select(*keys, F.col("n").cast("long"), "mean", "q1", "median", "q3",
@@ -125,7 +126,7 @@ def grid_counts(df: DataFrame, by: Sequence[str], x: str, y: str, bins: int = 40
     ylo, yhi = _edges(F.col("__ylo").cast("double"), F.col("__yhi").cast("double"))
     stats = stats.select(*keys, xlo.alias("__xlo"), xhi.alias("__xhi"), ylo.alias("__ylo"), yhi.alias("__yhi"))
     nb = F.lit(bins)
-    tagged = join_on(rows.select(*keys, x, y), one_row_broadcast(stats, keys), keys).select(
+    tagged = join_on(rows.select(*keys, x, y), F.broadcast(stats), keys).select(
         *keys, "__xlo", "__xhi", "__ylo", "__yhi",
         bin_index(F.col(x).cast("double"), F.col("__xlo"), F.col("__xhi"), nb).alias("x_bin"),
         bin_index(F.col(y).cast("double"), F.col("__ylo"), F.col("__yhi"), nb).alias("y_bin"))
