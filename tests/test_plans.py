@@ -47,3 +47,7 @@ def test_totals_are_not_joined_by_cartesian_product(spark, small_dir, name):
 def test_python_only_on_pair_rows(spark, small_dir):
     text = plan(JOBS["mann_whitney_pairs"](spark, small_dir))
     assert text.count("ArrowEvalPython") <= 1
+
+
+def test_exploratory_run_reads_saved_clean_trips(spark, small_dir):
+    assert "max_by" not in plan(JOBS["eda_workflow"](spark, small_dir))

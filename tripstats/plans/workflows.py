@@ -1,8 +1,8 @@
 """End-to-end runs that gather several analyses into one long report table.
 
 Each analysis result is unpivoted to (analysis, key, metric, value) with the value as
-text, and the pieces are unioned into one DataFrame: one plan, one action, with the
-clean-trip subplan shared between the pieces.
+text, and the pieces are unioned into one DataFrame. The many analyses of the exploratory
+run read clean trips that were saved once, each only the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripstats.plans import earnings, passengers, profiling, routes, tipping, zones
 from tripstats.plans.ingest import clean_from_raw
 from tripstats.plans.prepare import prepare_trips
+from tripstats.session import scratch_path
 from tripstats.sources.tables import read_cab_trips
 
 REPORT_SCHEMA = "analysis string, key string, metric string, value string"
@@ -53,7 +54,9 @@ def summary_statistics(raw: DataFrame) -> DataFrame:
 def eda_workflow(raw: DataFrame) -> DataFrame:
     """Load, prepare, then profile and run the gender, weekend, zone, tipping, route and
     passenger analyses, all as one report."""
-    trips = clean_from_raw(raw)
+    clean, path = clean_from_raw(raw), scratch_path(raw.sparkSession, "clean_trips")
+    clean.write.parquet(path)
+    trips = raw.sparkSession.read.schema(clean.schema).parquet(path)
     return union_reports([
         to_report(profiling.dataset_info(raw), "dataset_info", ["position", "column_name"]),
         to_report(profiling.numeric_summary(trips), "numeric_summary", ["column_name"]),
