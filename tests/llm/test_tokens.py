@@ -63,6 +63,21 @@ def test_positions_are_not_shuffled(odd_documents):
     assert plan.count("Exchange hashpartitioning(chunk") == 1 and plan.count("Exchange") == 2
 
 
+def test_a_process_does_not_grow_with_the_tasks_it_has_run():
+    def resident_mb():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    letters = np.random.default_rng(1).integers(ord("a"), ord("z") + 1, (40_000, 9), np.uint8)
+    letters[:, -1] = ord("\n")  # made-up words of eight letters
+    blocks = word_table_bpe._blocks([(0, 0, word_table_bpe._compressed(letters.tobytes()[:-1]))])
+    sizes = []
+    for _ in range(10):
+        assert len(list(word_table_bpe._word_encoder(default_tokenizer("word_bpe_49k.json"))([blocks]))) == 1
+        sizes.append(resident_mb())
+    assert sizes[-1] - sizes[2] < 30
+
+
 def test_packing_places_every_token_once(odd_documents):
     rows = packing.pack_documents(odd_documents, default_tokenizer("byte_bpe_50k.json")).toPandas()
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):

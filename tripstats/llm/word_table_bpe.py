@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -203,10 +204,20 @@ def _documents_of(content: bytes):
 
 
 def _tokenizer(path: str):
+    with open(path, encoding="utf-8") as file:
+        return _built(file.read())
+
+
+@cache
+def _built(content: str):
+    """The tokenizer of a file's content, one for all tasks of a Python process.
+
+    The library keeps the words that a tokenizer has seen even after it is dropped, so a
+    process that built one for every task would grow with the number of its tasks.
+    """
     from tokenizers import Tokenizer
 
-    with open(path, encoding="utf-8") as file:
-        tokenizer = Tokenizer.from_str(file.read())
+    tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
